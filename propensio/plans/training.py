@@ -230,7 +230,7 @@ def early_stopping_curve(
     margins = F.aggregate(
         parts,
         F.array().cast("array<double>"),
-        lambda acc, x: F.concat(acc, F.array(F.coalesce(F.element_at(acc, -1), F.lit(0.0)) + x)),
+        lambda acc, x: F.concat(acc, F.array(F.coalesce(F.try_element_at(acc, F.lit(-1)), F.lit(0.0)) + x)),
     )
     rounds = test.select(s.label, F.posexplode(margins).alias("_i", "_margin")).select(
         s.label, (F.col("_i") + 1).alias("round"), (1.0 / (1.0 + F.exp(-2.0 * F.col("_margin")))).alias("score")
@@ -262,14 +262,39 @@ def early_stopping_curve(
 # ------------------------------------------------------------------------- search
 
 
+def baseline_trial(space: SearchSpace) -> dict:
+    """The first trial of every study: the learner's usual defaults, clipped to the ranges.
+
+    Starting from an unweighted, moderate setting gives each study one calibrated point,
+    so probability-valued objectives (log loss, RMSE) always have a sensible candidate.
+    """
+
+    def clip(v, lo_hi):
+        return min(max(v, lo_hi[0]), lo_hi[1])
+
+    return dict(
+        n_estimators=int(space.n_estimators[0]),
+        learning_rate=float(clip(0.3, space.learning_rate)),
+        max_depth=int(clip(6, space.max_depth)),
+        min_child_weight=float(clip(1.0, space.min_child_weight)),
+        scale_pos_weight=int(clip(1, space.scale_pos_weight)),
+        subsample=float(clip(1.0, space.subsample)),
+        colsample_bytree=float(clip(1.0, space.colsample_bytree)),
+        alpha=None,
+        **{"lambda": None},
+        gamma=float(clip(0.0, space.gamma)),
+    )
+
+
 def draw_trials(space: SearchSpace, n: int, seed: int) -> list[dict]:
-    """Seeded random draws over the search ranges (log-uniform learning rate).
+    """The baseline trial, then seeded random draws over the search ranges (log-uniform
+    learning rate).
 
     ``alpha`` and ``lambda`` (leaf penalties) have no MLlib counterpart and are not drawn.
     """
     rng = np.random.default_rng(seed)
-    out = []
-    for _ in range(n):
+    out = [baseline_trial(space)] if n > 0 else []
+    for _ in range(n - len(out)):
         lr_lo, lr_hi = space.learning_rate
         out.append(
             dict(
