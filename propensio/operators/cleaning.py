@@ -122,19 +122,29 @@ def column_ranges(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     return one.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
-def narrowing_plan(df: DataFrame, exclude: Iterable[str] = ()) -> dict[str, T.DataType]:
+# Largest finite single-precision value: doubles within it may be stored as FLOAT.
+FLOAT32_MAX = 3.4028234663852886e38
+
+
+def narrowing_plan(df: DataFrame, exclude: Iterable[str] = (), *, floats: bool = False) -> dict[str, T.DataType]:
     """Fit: the narrowest signed integer type for each integer column (one aggregate).
 
-    Only the resulting type map reaches the driver; apply it with :func:`narrow_integers`.
-    The choice is made once, on training data, and never re-derived on new data.
+    With ``floats``, double columns whose finite range fits single precision become
+    FLOAT as well; this is opt-in because it loses precision. Only the resulting type map
+    reaches the driver; apply it with :func:`narrow_integers`. The choice is made once, on
+    training data, and never re-derived on new data.
     """
     exclude = set(exclude)
     fields = [f for f in df.schema.fields if isinstance(f.dataType, INTEGER_TYPES) and f.name not in exclude]
-    if not fields:
+    doubles = [f for f in df.schema.fields if floats and isinstance(f.dataType, T.DoubleType) and f.name not in exclude]
+    if not fields and not doubles:
         return {}
     aggs = []
     for i, f in enumerate(fields):
         aggs += [F.min(col(f.name)).alias(f"_min{i}"), F.max(col(f.name)).alias(f"_max{i}")]
+    for i, f in enumerate(doubles):
+        v = present(col(f.name), f.dataType)
+        aggs += [F.min(v).alias(f"_fmin{i}"), F.max(v).alias(f"_fmax{i}")]
     row = df.agg(*aggs).first()
     plan: dict[str, T.DataType] = {}
     for i, f in enumerate(fields):
@@ -146,6 +156,10 @@ def narrowing_plan(df: DataFrame, exclude: Iterable[str] = ()) -> dict[str, T.Da
                 if type(dtype) is not type(f.dataType):
                     plan[f.name] = dtype
                 break
+    for i, f in enumerate(doubles):
+        lo, hi = row[f"_fmin{i}"], row[f"_fmax{i}"]
+        if lo is not None and -FLOAT32_MAX <= lo and hi <= FLOAT32_MAX:
+            plan[f.name] = T.FloatType()
     return plan
 
 

@@ -17,6 +17,7 @@ from propensio.settings import TrainingSettings
 from propensio.sources import registry
 from propensio.sources.requests import parse_request_lines
 from propensio.sources.tables import read_table
+from propensio.streaming.scoring_stream import read_stream_output, score_stream
 
 CLASSIFIER_TREES = dict(maxIter=20, stepSize=0.3, maxDepth=4, minInstancesPerNode=20, subsamplingRate=0.8)
 CLASSIFIER_POSITIVE_WEIGHT = 3.0
@@ -120,3 +121,30 @@ def rank_requested_creators(spark: SparkSession, tables_dir: str) -> DataFrame:
 def train_rate_regressor_and_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tune rate regressors on three objectives, gate on R² and lowest log loss, publish."""
     return _train_and_publish(spark, tables_dir, "regressor", ["AveragePrecisionScore", "LogLoss", "RMSE"])
+
+
+def score_request_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score request uploads as a stream: the request-lines file in ``tables_dir`` is read
+    by a file stream source, each micro-batch is parsed, joined with the creators' current
+    features, scored and tiered, and written once per batch id.
+
+    Returns the written rows ``(upload_id, channel_id, predicted_acceptance_rate, segment)``.
+    The stream runs until the files present have been processed (``availableNow``).
+    """
+    s = TrainingSettings()
+    _, model, _ = training.fit_and_predict(_invites(spark, tables_dir), s, 1.0, **{**CLASSIFIER_TREES, "maxIter": 5})
+    out = fresh_path(spark, "streams", "scores")
+    query = score_stream(
+        spark,
+        tables_dir,
+        read_table(spark, tables_dir, "creator_features"),
+        model,
+        f"{out}/rows",
+        f"{out}/checkpoint",
+        available_now=True,
+        file_pattern="request_lines.parquet",
+    )
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return read_stream_output(spark, f"{out}/rows")

@@ -47,6 +47,10 @@ def test_flags_and_narrowing(odd):
     plan = cleaning.narrowing_plan(odd)
     narrowed = cleaning.narrow_integers(odd, plan)
     assert dict(narrowed.dtypes)["id"] == "tinyint" and dict(narrowed.dtypes)["flag"] == "tinyint"
+    assert dict(narrowed.dtypes)["ccv"] == "double"
+    with_floats = cleaning.narrow_integers(odd, cleaning.narrowing_plan(odd, floats=True))
+    assert dict(with_floats.dtypes)["ccv"] == "float"
+    assert with_floats.where("id = 2").first()["ccv"] == 700.5
 
 
 def test_filter_in_empty_list(odd):
