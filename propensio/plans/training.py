@@ -144,16 +144,23 @@ def encode(split: DataFrame, s: TrainingSettings, keep: Sequence[str] = ()) -> E
     """Fit the encoding on the training rows and assemble both sides; the assembled
     training rows are persisted for the fits that follow."""
     keep = list(dict.fromkeys([s.key, s.label, "split", *keep]))
-    train_raw = split.where(F.col("split") == "train")
-    test_raw = split.where(F.col("split") == "test")
-    prep, layout = fit_encoding(train_raw, s)
-    vec = assembler(layout, FEATURES)
-
-    def assemble(df: DataFrame) -> DataFrame:
-        return vec.transform(prep.transform(df)).select(*[col(c) for c in keep], FEATURES)
-
-    train = assemble(train_raw).persist()
-    test = assemble(test_raw).persist()
+    # The split is read by every encoding fit and by both assemblies: compute it once.
+    split = split.persist()
+    try:
+        train_raw = split.where(F.col("split") == "train")
+        test_raw = split.where(F.col("split") == "test")
+        prep, layout = fit_encoding(train_raw, s)
+        vec = assembler(layout, FEATURES)
+
+        def assemble(df: DataFrame) -> DataFrame:
+            return vec.transform(prep.transform(df)).select(*[col(c) for c in keep], FEATURES)
+
+        train = assemble(train_raw).persist()
+        test = assemble(test_raw).persist()
+        train.count()
+        test.count()
+    finally:
+        split.unpersist()
     return Encoded(PipelineModel(stages=[*prep.stages, vec]), layout, train, test, keep)
 
 
