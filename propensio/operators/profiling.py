@@ -31,6 +31,30 @@ def count_rows(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     return out.select("table_name", F.col("n_rows").cast("bigint"))
 
 
+def _distinct_text(c, dtype: T.DataType):
+    """A text form of the present value that is equal exactly when the values are equal
+    (-0.0 and 0.0 are one value, as in Spark's grouping)."""
+    if isinstance(dtype, (T.FloatType, T.DoubleType)):
+        return (present(c, dtype) + F.lit(0.0)).cast("string")
+    if isinstance(dtype, T.BinaryType):
+        return F.hex(c)
+    return c.cast("string")
+
+
+def exact_distinct_counts(df: DataFrame) -> DataFrame:
+    """``(_i, _d)``: the number of distinct non-missing values of the i-th column.
+
+    Every row becomes one narrow (column index, value text) pair per column; pairs are
+    deduplicated map-side and then by a shuffle on the pair, so a column with few values
+    costs little and no task holds a whole column.
+    """
+    pairs = F.array(
+        *[F.struct(F.lit(i).alias("_i"), _distinct_text(col(f.name), f.dataType).alias("_v")) for i, f in enumerate(df.schema.fields)]
+    )
+    values = df.select(F.explode(pairs).alias("_p")).select("_p._i", "_p._v").where(F.col("_v").isNotNull())
+    return values.distinct().groupBy("_i").agg(F.count(F.lit(1)).alias("_d"))
+
+
 def profile_columns(df: DataFrame, *, approximate: bool = False, rsd: float = 0.02) -> DataFrame:
     """Per column: ``n``; ``n_unique`` counting missing (NULL, or NaN in floats) as one
     more value; ``cardinality_fraction`` = distinct non-missing / n and ``empty_fraction``
@@ -49,14 +73,17 @@ def profile_columns(df: DataFrame, *, approximate: bool = False, rsd: float = 0.
             empty = miss | (c == "")
         else:
             empty = miss
-        value = present(c, f.dataType)
-        distinct = F.approx_count_distinct(value, rsd) if approximate else F.count_distinct(value)
-        aggs += [
-            distinct.alias(f"_d{i}"),
-            F.count_if(miss).alias(f"_m{i}"),
-            F.count_if(empty).alias(f"_e{i}"),
-        ]
+        if approximate:
+            aggs.append(F.approx_count_distinct(present(c, f.dataType), rsd).alias(f"_d{i}"))
+        aggs += [F.count_if(miss).alias(f"_m{i}"), F.count_if(empty).alias(f"_e{i}")]
     one = df.agg(*aggs)
+    if not approximate:
+        # Distinct counts: at most one row per column, pivoted beside the other counts.
+        counts = exact_distinct_counts(df)
+        per_col = counts.agg(F.map_from_entries(F.collect_list(F.struct("_i", "_d"))).alias("_dm"))
+        one = one.crossJoin(per_col).select(
+            "*", *[F.coalesce(F.col("_dm")[F.lit(i)], F.lit(0)).alias(f"_d{i}") for i in range(len(fields))]
+        )
     n = F.col("_n")
     rows = []
     for i, f in enumerate(fields):
