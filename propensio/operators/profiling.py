@@ -78,12 +78,9 @@ def profile_columns(df: DataFrame, *, approximate: bool = False, rsd: float = 0.
         aggs += [F.count_if(miss).alias(f"_m{i}"), F.count_if(empty).alias(f"_e{i}")]
     one = df.agg(*aggs)
     if not approximate:
-        # Distinct counts: at most one row per column, pivoted beside the other counts.
-        counts = exact_distinct_counts(df)
-        per_col = counts.agg(F.map_from_entries(F.collect_list(F.struct("_i", "_d"))).alias("_dm"))
-        one = one.crossJoin(per_col).select(
-            "*", *[F.coalesce(F.col("_dm")[F.lit(i)], F.lit(0)).alias(f"_d{i}") for i in range(len(fields))]
-        )
+        # Distinct counts: one number per column, placed beside the other counts.
+        distinct = {r["_i"]: r["_d"] for r in exact_distinct_counts(df).collect()}
+        one = one.select("*", *[F.lit(int(distinct.get(i, 0))).alias(f"_d{i}") for i in range(len(fields))])
     n = F.col("_n")
     rows = []
     for i, f in enumerate(fields):

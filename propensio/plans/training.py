@@ -253,16 +253,16 @@ def early_stopping_curve(
         F.col("_b.pr_auc").alias("best_pr_auc"),
         (-F.col("_b._neg")).alias("best_round"),
     )
-    out = out.withColumn("rounds_since_best", F.col("round") - F.col("best_round"))
-    stop = out.where(F.col("rounds_since_best") >= patience).agg(F.min("round").alias("_stop"))
-    out = out.crossJoin(F.broadcast(stop))
+    # At most max_rounds rows, read twice below: keep them rather than re-score the trees.
+    out = out.withColumn("rounds_since_best", F.col("round") - F.col("best_round")).persist()
+    stop = out.where(F.col("rounds_since_best") >= patience).agg(F.min("round")).first()[0]
     return out.select(
         "round",
         "pr_auc",
         "best_pr_auc",
         "best_round",
         "rounds_since_best",
-        F.coalesce(F.col("_stop"), F.lit(len(trees))).alias("stop_round"),
+        F.lit(int(stop if stop is not None else len(trees))).alias("stop_round"),
     )
 
 
