@@ -53,3 +53,39 @@ def broadcast_bounded(df: DataFrame) -> DataFrame:
 def count_at_most(df: DataFrame, limit: int) -> int:
     """Count rows, stopping once more than ``limit`` are seen."""
     return df.limit(limit + 1).count()
+
+
+MIB = 1024 * 1024
+
+
+def scale_settings(
+    input_bytes: int,
+    total_cores: int,
+    *,
+    partition_bytes: int = 256 * MIB,
+    max_shuffle_partitions: int = 50_000,
+) -> dict[str, str]:
+    """Session settings that keep scan and shuffle partitions near ``partition_bytes``.
+
+    Scans split files into ``partition_bytes`` pieces. The first shuffle of a job gets one
+    partition per ``partition_bytes`` of input (at least two per core, at most
+    ``max_shuffle_partitions``); adaptive execution then merges small partitions and
+    splits skewed join partitions at run time, so a key holding a third of the rows is
+    spread over several tasks.
+    """
+    wanted = -(-int(input_bytes) // int(partition_bytes))
+    shuffle = max(2 * int(total_cores), min(int(max_shuffle_partitions), wanted))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(int(partition_bytes)),
+        "spark.sql.files.maxPartitionBytes": str(int(partition_bytes)),
+        "spark.sql.shuffle.partitions": str(shuffle),
+    }
+
+
+def apply_settings(spark: SparkSession, settings: dict[str, str]) -> None:
+    """Set runtime SQL settings on a running session."""
+    for key, value in settings.items():
+        spark.conf.set(key, value)

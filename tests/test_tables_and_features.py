@@ -140,3 +140,15 @@ def test_materialize_table_modes(spark, tmp_path):
     listed = {r["table_name"]: r["table_type"] for r in catalog.list_catalog_tables(spark).collect()}
     assert listed[name] == "BASE TABLE"
     assert catalog.drop_table_if_exists(spark, name) and not catalog.table_exists(spark, name)
+
+
+def test_scale_settings():
+    from propensio.session import MIB, scale_settings
+
+    small = scale_settings(10 * MIB, total_cores=8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    big = scale_settings(100 * 1024**4, total_cores=8000)
+    assert big["spark.sql.shuffle.partitions"] == "50000"
+    mid = scale_settings(1024**4, total_cores=64)
+    assert mid["spark.sql.shuffle.partitions"] == str(1024**4 // (256 * MIB))
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
