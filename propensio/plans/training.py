@@ -36,6 +36,7 @@ from propensio.operators.gating import gate_classifiers, gate_regressors, requir
 from propensio.operators.sampling import stratified_split
 from propensio.operators.trials import best_trials, prune_trials
 from propensio.operators.vocabulary import BucketTopK, apply_buckets, collect_vocabularies, fit_vocabularies
+from propensio.session import ensure_checkpoint_dir
 from propensio.settings import OBJECTIVE_BETA, OBJECTIVE_DIRECTIONS, SearchSpace, TrainingSettings
 from propensio.sources import registry
 
@@ -144,6 +145,9 @@ def encode(split: DataFrame, s: TrainingSettings, keep: Sequence[str] = ()) -> E
     """Fit the encoding on the training rows and assemble both sides; the assembled
     training rows are persisted for the fits that follow."""
     keep = list(dict.fromkeys([s.key, s.label, "split", *keep]))
+    # Boosting cuts its lineage every few rounds in the shared checkpoint folder, so a lost
+    # executor late in a long fit does not recompute every earlier round.
+    ensure_checkpoint_dir(split.sparkSession)
     # The split is read by every encoding fit and by both assemblies: compute it once.
     split = split.persist()
     try:
@@ -177,6 +181,7 @@ def gbt(s: TrainingSettings, **params) -> GBTClassifier:
         seed=s.seed,
         maxBins=32,
         cacheNodeIds=False,
+        checkpointInterval=10,
     )
     return est.setParams(**params) if params else est
 
