@@ -244,7 +244,10 @@ def early_stopping_curve(
         F.array().cast("array<double>"),
         lambda acc, x: F.concat(acc, F.array(F.coalesce(F.try_element_at(acc, F.lit(-1)), F.lit(0.0)) + x)),
     )
-    rounds = test.select(s.label, F.posexplode(margins).alias("_i", "_margin")).select(
+    # The plan above holds one step per tree; cut it in the shared checkpoint folder so the
+    # curve below is planned over a plain table of running margins.
+    margins_by_row = test.select(s.label, margins.alias("_margins")).checkpoint()
+    rounds = margins_by_row.select(s.label, F.posexplode("_margins").alias("_i", "_margin")).select(
         s.label, (F.col("_i") + 1).alias("round"), (1.0 / (1.0 + F.exp(-2.0 * F.col("_margin")))).alias("score")
     )
     curve = M.pr_auc(rounds, ["round"], s.label, "score")
