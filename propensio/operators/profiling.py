@@ -128,8 +128,8 @@ def summarize_table(
 
 
 def profile_in_batches(df: DataFrame, batch: int = 32, *, approximate: bool = False) -> DataFrame:
-    """Profile a wide table a few columns at a time, bounding how many copies of each row
-    the distinct counts expand to."""
+    """Profile a wide table a few columns at a time, bounding how many (column, value)
+    pairs each row turns into for the exact distinct counts."""
     names = df.columns
     parts: Sequence[DataFrame] = [profile_columns(df.select(*[col(c) for c in names[i : i + batch]]), approximate=approximate) for i in range(0, len(names), batch)]
     out = parts[0]
