@@ -152,3 +152,15 @@ def test_scale_settings():
     mid = scale_settings(1024**4, total_cores=64)
     assert mid["spark.sql.shuffle.partitions"] == str(1024**4 // (256 * MIB))
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_profile_in_batches_equals_one_profile(odd):
+    from propensio.operators.profiling import profile_columns, profile_in_batches
+
+    whole = [tuple(r) for r in profile_columns(odd).collect()]
+    batched = [tuple(r) for r in profile_in_batches(odd, batch=3).collect()]
+    assert sorted(whole) == sorted(batched)
+    by_name = {r[0]: r for r in whole}
+    # ccv: values 700, 700.5, -1 (twice), 3 and NULL, NaN as missing; id 5 repeats.
+    assert by_name["ccv"][1:3] == (7, 5)
+    assert by_name["id"][2] == 6
