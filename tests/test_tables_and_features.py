@@ -164,3 +164,16 @@ def test_profile_in_batches_equals_one_profile(odd):
     # ccv: values 700, 700.5, -1 (twice), 3 and NULL, NaN as missing; id 5 repeats.
     assert by_name["ccv"][1:3] == (7, 5)
     assert by_name["id"][2] == 6
+
+
+def test_csv_export_round_trip(spark, tmp_path):
+    from propensio.sources.sinks import export_csv, read_csv
+
+    df = spark.createDataFrame([(3, "007", 0.5), (1, None, 0.25), (2, "a,b", None)], "k int, id string, p double")
+    path = export_csv(df.orderBy("k"), str(tmp_path / "out"), single_file=True)
+    parts = sorted(p for p in (tmp_path / "out").iterdir() if p.name.startswith("part-"))
+    assert len(parts) == 1
+    text = parts[0].read_text().splitlines()
+    assert text[0] == "k,id,p" and text[1].startswith("1,")
+    back = read_csv(spark, path, "k int, id string, p double").collect()
+    assert [tuple(r) for r in back] == [(1, None, 0.25), (2, "a,b", None), (3, "007", 0.5)]
