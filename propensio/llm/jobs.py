@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from propensio.llm.simhash import near_duplicate_groups
 from propensio.llm.substring_dedup import remove_repeated_passages
 
 
@@ -17,3 +18,8 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     found = remove_repeated_passages(_table(spark, tables, "documents").select("doc_id", "text"))
     words = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t-\r]+", " "), F.lit(" "))
     return found.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's SimHash fingerprint and group of near-duplicates, at 4 differing bits or fewer."""
+    return near_duplicate_groups(_table(spark, tables, "documents"), shingle=4, distance=4)
