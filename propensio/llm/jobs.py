@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from propensio.llm.labelled import is_held_out
+from propensio.llm.quality_classifier import fit_quality_classifier, score_texts
 from propensio.llm.simhash import near_duplicate_groups
 from propensio.llm.substring_dedup import remove_repeated_passages
+from propensio.llm.toxicity import fit_toxicity_lexicon
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -23,3 +26,25 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's SimHash fingerprint and group of near-duplicates, at 4 differing bits or fewer."""
     return near_duplicate_groups(_table(spark, tables, "documents"), shingle=4, distance=4)
+
+
+def _scored(docs: DataFrame, model, threshold: float) -> DataFrame:
+    scored = score_texts(docs.select("doc_id", "text"), model)
+    return scored.select(
+        "doc_id",
+        is_held_out("doc_id").alias("held_out"),
+        "score",
+        (F.col("score") >= threshold).cast("int").alias("predicted"),
+    )
+
+
+def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely each document is of good quality, by compression against labelled examples."""
+    docs = _table(spark, tables, "documents")
+    return _scored(docs, fit_quality_classifier(docs, _table(spark, tables, "labels")), 0.3)
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely each document is toxic, by a weighted lexicon learned from labelled examples."""
+    docs = _table(spark, tables, "documents")
+    return _scored(docs, fit_toxicity_lexicon(docs, _table(spark, tables, "labels")), 0.5)
