@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from propensio.llm.decontamination import find_benchmark_passages
 from propensio.llm.labelled import is_held_out
 from propensio.llm.quality_classifier import fit_quality_classifier, score_texts
 from propensio.llm.simhash import near_duplicate_groups
@@ -48,3 +49,18 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     """How likely each document is toxic, by a weighted lexicon learned from labelled examples."""
     docs = _table(spark, tables, "documents")
     return _scored(docs, fit_toxicity_lexicon(docs, _table(spark, tables, "labels")), 0.5)
+
+
+def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
+    """How many words of each document belong to passages of 10 words of a benchmark item, and which items."""
+    docs = _table(spark, tables, "documents").select("doc_id", "text")
+    found = find_benchmark_passages(docs, _table(spark, tables, "benchmark"), window=10)
+    n_hit = F.aggregate("hits", F.lit(0).cast("long"), lambda total, hit: total + hit["end"] - hit["start"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.size("hits") > 0).alias("contaminated"),
+    )
