@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensio.llm.decontamination import find_benchmark_passages
 from propensio.llm.labelled import is_held_out
+from propensio.llm.packing import pack_documents
 from propensio.llm.quality_classifier import fit_quality_classifier, score_texts
 from propensio.llm.simhash import near_duplicate_groups
 from propensio.llm.substring_dedup import remove_repeated_passages
@@ -17,6 +20,11 @@ def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/{name}.parquet")
 
 
+def _tokenizer(name: str) -> str:
+    """A tokenizer definition in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """What is left of each document without passages of 20 words that start earlier in the corpus."""
     found = remove_repeated_passages(_table(spark, tables, "documents").select("doc_id", "text"))
@@ -64,3 +72,11 @@ def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.size("hits") > 0).alias("contaminated"),
     )
+
+
+def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
+    """The pieces of all documents, packed in order into sequences of 1024 tokens."""
+    docs = _table(spark, tables, "documents")
+    pieces = pack_documents(docs, _tokenizer("byte_bpe_50k.json"), end_id=0, window=1024)
+    columns = ("doc_tokens", "sequence_id", "offset")
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), *columns)
