@@ -8,12 +8,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensio.llm.decontamination import find_benchmark_passages
+from propensio.llm.host_rules import judge_by_host
+from propensio.llm.id_files import read_token_ids, write_token_ids
 from propensio.llm.labelled import is_held_out
 from propensio.llm.packing import pack_documents
 from propensio.llm.quality_classifier import fit_quality_classifier, score_texts
 from propensio.llm.simhash import near_duplicate_groups
 from propensio.llm.substring_dedup import remove_repeated_passages
 from propensio.llm.toxicity import fit_toxicity_lexicon
+from propensio.llm.url_filter import filter_urls
+from propensio.session import fresh_path
+
+#: Rules for page addresses: host, path and verdict.
+URL_RULES = (
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+)
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -80,3 +93,24 @@ def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
     pieces = pack_documents(docs, _tokenizer("byte_bpe_50k.json"), end_id=0, window=1024)
     columns = ("doc_tokens", "sequence_id", "offset")
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), *columns)
+
+
+def token_id_files(spark: SparkSession, tables: str) -> DataFrame:
+    """Write the token ids of all documents to files of byte planes and list what the files hold."""
+    path = fresh_path(spark, "token_ids")
+    write_token_ids(_table(spark, tables, "documents"), _tokenizer("word_bpe_49k.json"), end_id=1, path=path)
+    return read_token_ids(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def host_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Which documents pass the text rules and come from sources whose documents mostly do."""
+    docs = _table(spark, tables, "documents").select("doc_id", "source", "text")
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judge_by_host(docs, failed).select("doc_id", *counts, "base_failed", "kept", "host_failure_rate")
+
+
+def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Which pages the rules for hosts and paths allow."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return filter_urls(_table(spark, tables, "pages"), rules)

@@ -135,8 +135,8 @@ def pack_documents(
 
         for batch in batches:
             texts = pc.fill_null(batch["text"], "")
-            for first in range(0, len(batch), 256):
-                for at, ids in enumerate(encoder.encode(texts.slice(first, 256).to_pylist()), first):
+            for first in range(0, len(batch), 1024):
+                for at, ids in enumerate(encoder.encode(texts.slice(first, 1024).to_pylist()), first):
                     keys.append(batch["key"].slice(at, 1))
                     parts.append(ids + end)
                     totals.append(len(parts[-1]) // 4)

@@ -8,6 +8,7 @@ spaces in a row, are encoded whole.
 
 from __future__ import annotations
 
+import os
 import re
 from array import array
 from collections.abc import Iterable, Sequence
@@ -23,36 +24,38 @@ class _Pieces:
     """Ids of pieces as little-endian 32-bit numbers; lives as long as the Python worker."""
 
     def __init__(self, definition: str, most: int):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker on each core already
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self._most = most
         self.first: dict[str, bytes | None] = {}
         self.after_space: dict[str, bytes | None] = {}
 
-    def encode(self, texts: Sequence[str]) -> list[bytes]:
+    def encode(self, texts: Iterable[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
         return [array("I", one.ids).tobytes() for one in found]
 
-    def learn(self, pieces: Iterable[str], known: dict[str, bytes | None], before: str) -> None:
+    def learn(self, pieces: set[str], known: dict[str, bytes | None], before: str) -> None:
         """Add pieces to ``known``, which holds the ids of ``before + piece``; None if it cannot stand alone."""
-        new = set(pieces) - known.keys()
+        new = [piece for piece in pieces if piece not in known]
         if len(known) + len(new) > self._most:
             known.clear()
-            new = set(pieces)
-        parts = {}
+            new = list(pieces)
+        words, signed = set(), []
         for piece in new:
-            if piece[-1:].isspace() or before and (not piece or piece[0].isspace()):
+            if piece.isalpha():
+                words.add(piece)
+            elif piece[-1:].isspace() or before and (not piece or piece[0].isspace()):
                 known[piece] = None
+            elif match := _WORD_AND_SIGNS.fullmatch(piece):
+                signed.append((piece, *match.groups()))
             else:
-                match = _WORD_AND_SIGNS.fullmatch(piece)
-                parts[piece] = match.groups() if match else (piece, "")
-        words = list({word for word, _ in parts.values()} - known.keys())
+                words.add(piece)
+        words.update(word for _, word, _ in signed if word not in known)
         known.update(zip(words, self.encode([before + word for word in words]), strict=True))
-        signs = list({sign for _, sign in parts.values()})
+        signs = {sign for _, _, sign in signed}
         of_sign = dict(zip(signs, self.encode(signs), strict=True))
-        for piece, (word, sign) in parts.items():
-            if sign:
-                known[piece] = known[word] + of_sign[sign]
+        known.update((piece, known[word] + of_sign[sign]) for piece, word, sign in signed)
 
 
 class TextEncoder:
@@ -61,7 +64,7 @@ class TextEncoder:
     At most ``most_pieces`` pieces are remembered in each Python worker.
     """
 
-    def __init__(self, path: str, most_pieces: int = 1_000_000):
+    def __init__(self, path: str, most_pieces: int = 2_000_000):
         with open(path, encoding="utf-8") as file:
             self._definition = file.read()
         self._most = most_pieces
@@ -72,8 +75,8 @@ class TextEncoder:
         if reader is None:
             reader = _readers[self._definition] = _Pieces(self._definition, self._most)
         split = [text.split(" ") for text in texts]
-        reader.learn((pieces[0] for pieces in split), reader.first, "")
-        reader.learn({piece for pieces in split for piece in pieces[1:]}, reader.after_space, " ")
+        reader.learn({pieces[0] for pieces in split}, reader.first, "")
+        reader.learn(set().union(*split), reader.after_space, " ")
         after, ids = reader.after_space.__getitem__, []
         for text, pieces in zip(texts, split, strict=True):
             parts = [reader.first[pieces[0]], *map(after, pieces[1:])]
