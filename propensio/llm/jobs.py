@@ -15,6 +15,7 @@ from propensio.llm.packing import pack_documents
 from propensio.llm.quality_classifier import fit_quality_classifier, score_texts
 from propensio.llm.simhash import near_duplicate_groups
 from propensio.llm.substring_dedup import remove_repeated_passages
+from propensio.llm.suffix_dedup import remove_shared_strings
 from propensio.llm.toxicity import fit_toxicity_lexicon
 from propensio.llm.url_filter import filter_urls
 from propensio.session import fresh_path
@@ -114,3 +115,9 @@ def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Which pages the rules for hosts and paths allow."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return filter_urls(_table(spark, tables, "pages"), rules)
+
+
+def shared_strings(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of each document without strings of 50 bytes that an earlier document has."""
+    found = remove_shared_strings(_table(spark, tables, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

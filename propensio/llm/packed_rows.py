@@ -123,3 +123,13 @@ def send_blocks(blocks: DataFrame, *answers: DataFrame) -> DataFrame:
     for answer in answers:
         blocks = blocks.unionByName(answer.select(F.col("block"), F.col("kind"), F.col("data")))
     return blocks
+
+
+def bundle(block: int, numbers: bytes, rest: bytes) -> bytes:
+    """A block's number and two byte strings as one."""
+    return block.to_bytes(8, "little") + len(numbers).to_bytes(8, "little") + numbers + rest
+
+
+def unbundle(data: bytes) -> tuple[int, bytes, bytes]:
+    cut = 16 + int.from_bytes(data[8:16], "little")
+    return int.from_bytes(data[:8], "little"), data[16:cut], data[cut:]

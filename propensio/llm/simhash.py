@@ -57,7 +57,8 @@ def tree_links(values: np.ndarray, distance: int) -> np.ndarray:
     The BK-tree is built top-down, and all values search it together.
     """
     groups = np.arange(len(values))
-    nodes = [(groups, groups)]
+    everything = np.arange(len(values))
+    nodes = [(everything, everything)]
     while nodes:
         members, searching = nodes.pop()
         root, members = members[0], members[1:]

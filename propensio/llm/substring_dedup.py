@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from propensio.llm.packed_rows import (
     ROWS,
+    bundle,
     gathered,
     get,
     ids_of,
@@ -31,6 +32,7 @@ from propensio.llm.packed_rows import (
     read_rows,
     send_blocks,
     texts_of,
+    unbundle,
 )
 from propensio.llm.shared_phrases import ANSWER, COPIED, OPEN, share_phrases, spread
 from propensio.llm.word_arrays import WHITE_SPACE, joined, separator_table, word_bounds, word_symbols
@@ -114,14 +116,14 @@ def remove_repeated_passages(
                     spans = zip(starts[part].tolist(), counts[part].tolist(), strict=True)
                     lines = b"\n".join(b" ".join(words[s : s + n + window - 1]) for s, n in spans)
                     numbers = put(anchors[part], documents[part], starts[part])
-                    out.append((int(shard), OPEN, _bundle(block, numbers, lines)))
+                    out.append((int(shard), OPEN, bundle(block, numbers, lines)))
                 yield message(out, "shard")
 
     def factor(shard: int, messages: Iterator[tuple[int, bytes]]) -> Iterator[pa.RecordBatch]:
         """Parse the phrases of each anchor in corpus order."""
         phrases = []
         for _, data in messages:
-            block, numbers, lines = _unbundle(data)
+            block, numbers, lines = unbundle(data)
             columns = (c.tolist() for c in get(numbers, np.uint32, np.int64, np.uint32))
             phrases += [(a, d, block, s, line) for a, d, s, line in zip(*columns, lines.split(b"\n"), strict=True)]
         phrases.sort(key=lambda p: p[:4])
@@ -190,12 +192,3 @@ def _without(rows: pa.RecordBatch, text: str, starts: np.ndarray, ends: np.ndarr
     columns = [column.cast(pa.string()) if n == text else rows[n] for n in names]
     counts = [pa.array(np.diff(firsts), pa.int64()), pa.array(removed, pa.int64())]
     return pa.RecordBatch.from_arrays([*columns, *counts], [*names, "n_words", "n_removed"])
-
-
-def _bundle(block: int, numbers: bytes, rest: bytes) -> bytes:
-    return block.to_bytes(8, "little") + len(numbers).to_bytes(8, "little") + numbers + rest
-
-
-def _unbundle(data: bytes) -> tuple[int, bytes, bytes]:
-    cut = 16 + int.from_bytes(data[8:16], "little")
-    return int.from_bytes(data[:8], "little"), data[16:cut], data[cut:]

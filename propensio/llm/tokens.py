@@ -64,7 +64,7 @@ class TextEncoder:
     At most ``most_pieces`` pieces are remembered in each Python worker.
     """
 
-    def __init__(self, path: str, most_pieces: int = 2_000_000):
+    def __init__(self, path: str, most_pieces: int = 800_000):
         with open(path, encoding="utf-8") as file:
             self._definition = file.read()
         self._most = most_pieces
