@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from propensio.llm.packed_rows import texts_of
+from propensio.llm.packed_rows import slices, texts_of
 from propensio.llm.shared_phrases import spread
 from propensio.llm.word_arrays import RunHash, byte_symbols, joined, separator_table, text_blocks, word_bounds
 
@@ -189,7 +189,7 @@ def find_benchmark_passages(
     item: str = "item_id",
     item_text: str = "text",
     window: int = 10,
-    shard_bytes: int = 1 << 22,
+    shard_bytes: int = 1 << 21,
     benchmark_bytes: int = 1 << 23,
 ) -> DataFrame:
     """The documents with the benchmark passages found in them.
@@ -225,7 +225,7 @@ def find_benchmark_passages(
 
 def _search(phrases: TestPhrases, text: str, shard_bytes: int):
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             texts = texts_of(batch, text)
             for first, end in text_blocks(texts, shard_bytes):
                 yield _with_hits(batch.slice(first, end - first), texts[first:end], phrases)
@@ -274,7 +274,7 @@ def remove_hits(found: DataFrame, text: str = "text") -> DataFrame:
     schema = found.drop("n_words", "hits", "items").schema
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             texts, hits = texts_of(batch, text), batch["hits"].to_pylist()
             for i, spans in enumerate(hits):
                 if spans:

@@ -59,6 +59,13 @@ def read_rows(data: bytes) -> pa.RecordBatch:
         return source.read_next_batch()
 
 
+def slices(batches: Iterable[pa.RecordBatch], rows: int = 1024) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that few texts are held as Python objects at once."""
+    for batch in batches:
+        for first in range(0, len(batch), rows):
+            yield batch.slice(first, rows)
+
+
 def texts_of(rows: pa.RecordBatch, text: str) -> list[bytes]:
     """UTF-8 texts; a missing text is empty."""
     return [t or b"" for t in rows[text].cast(pa.binary()).to_pylist()]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from propensio.llm.labelled import Logistic, training_sample
-from propensio.llm.packed_rows import texts_of
+from propensio.llm.packed_rows import slices, texts_of
 
 
 class CompressionClassifier:
@@ -76,7 +76,7 @@ def fit_quality_classifier(
     model = CompressionClassifier(*dictionaries)
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             columns = [pa.array(c) for c in model.features(texts_of(batch, "text")).T.copy()]
             yield pa.RecordBatch.from_arrays([batch["label"], *columns], ["label", "a", "b", "c"])
 
@@ -93,7 +93,7 @@ def score_texts(docs: DataFrame, model, text: str = "text", name: str = "score")
     docs = docs.drop(name)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             scores = pa.array(model.score(texts_of(batch, text)), pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns, scores], [*batch.schema.names, name])
 

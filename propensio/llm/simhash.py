@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from propensio.llm.components import connected_components
-from propensio.llm.packed_rows import texts_of
+from propensio.llm.packed_rows import slices, texts_of
 from propensio.session import ensure_checkpoint_dir
 
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int64)
@@ -117,7 +117,7 @@ def near_duplicate_groups(
     ensure_checkpoint_dir(docs.sparkSession)
 
     def hashes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             values = np.fromiter((fingerprint(t, shingle) for t in texts_of(batch, "text")), np.uint64, len(batch))
             yield pa.RecordBatch.from_arrays([batch["key"], pa.array(values.view(np.int64))], ["key", "value"])
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import os
 import re
+import threading
+import time
 from array import array
 from collections.abc import Iterable, Sequence
 
@@ -18,6 +20,8 @@ from tokenizers import Tokenizer
 #: Letters followed by signs that never join them in a token: commas, full stops and the like, but no apostrophe.
 _WORD_AND_SIGNS = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-^`{-~]+)")
 _readers: dict[str, _Pieces] = {}
+#: Seconds without use after which a worker forgets its pieces, as its next tasks may need the memory.
+_IDLE_S = 3
 
 
 class _Pieces:
@@ -28,9 +32,17 @@ class _Pieces:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self._most = most
+        self.used = time.monotonic()
+        threading.Thread(target=self._expire, daemon=True).start()
         self.first: dict[str, bytes | None] = {}
         self.after_space: dict[str, bytes | None] = {}
 
+    def _expire(self) -> None:
+        while time.monotonic() < self.used + _IDLE_S:
+            time.sleep(1)
+        for definition in [name for name, reader in _readers.items() if reader is self]:
+            del _readers[definition]
+
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
         return [array("I", one.ids).tobytes() for one in found]
@@ -74,6 +86,7 @@ class TextEncoder:
         reader = _readers.get(self._definition)
         if reader is None:
             reader = _readers[self._definition] = _Pieces(self._definition, self._most)
+        reader.used = time.monotonic()
         split = [text.split(" ") for text in texts]
         reader.learn({pieces[0] for pieces in split}, reader.first, "")
         reader.learn(set().union(*split), reader.after_space, " ")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from propensio.llm.labelled import Logistic, training_sample
-from propensio.llm.packed_rows import texts_of
+from propensio.llm.packed_rows import slices, texts_of
 
 #: Letters of other scripts that look like Latin ones, as pairs.
 LOOK_ALIKES = dict(
@@ -110,7 +110,7 @@ def fit_toxicity_lexicon(
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """In how many documents of each label each word beginning occurs."""
         seen = (Counter(), Counter())
-        for batch in batches:
+        for batch in slices(batches):
             for value, content in zip(batch["label"].to_pylist(), texts_of(batch, "text"), strict=True):
                 words = set(fold(content).split())
                 starts = {word[:size] for word in words for size in range(3, min(len(word), 12) + 1)}
@@ -145,7 +145,7 @@ def fit_toxicity_lexicon(
     model = ToxicityLexicon(weights, [*exceptions, *spared])
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             weight = pa.array(model.features(texts_of(batch, "text"))[:, 0])
             yield pa.RecordBatch.from_arrays([batch["label"], weight], ["label", "weight"])
 

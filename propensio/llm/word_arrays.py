@@ -30,30 +30,27 @@ def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
 class RunHash:
     """Hashes of slices of a sequence of 64-bit values.
 
-    Equal slices have equal hashes wherever they stand; ``seed`` gives independent families.
+    Equal slices have equal hashes wherever they stand; ``seed`` gives other values for the same slices.
     """
 
-    _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+    _powers = (np.ones(1, _U64), np.ones(1, _U64))
 
     def __init__(self, values: np.ndarray, seed: int = 0):
-        base = (_BASE + 2 * seed * 0x632BE59BD9B4E019) % 2**64 | 1
-        up, self._down = self._tables(base, len(values) + 1)
+        up, self._down = self._tables(len(values) + 1)
         self._sums = np.zeros(len(values) + 1, _U64)
         np.cumsum(values * up[: len(values)], out=self._sums[1:])
         self._seed = seed
 
     @classmethod
-    def _tables(cls, base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """Powers of ``base`` and of its inverse modulo 2**64, kept between calls."""
-        known = cls._powers.get(base)
-        if known is None or len(known[0]) < size:
+    def _tables(cls, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Powers of the base and of its inverse modulo 2**64, kept between calls."""
+        if len(cls._powers[0]) < size:
             size = max(1 << 16, 1 << (size - 1).bit_length())
-            known = tuple(
+            cls._powers = tuple(
                 np.cumprod(np.concatenate(([_U64(1)], np.full(size - 1, factor, _U64))), dtype=_U64)
-                for factor in (base, pow(base, -1, 2**64))
+                for factor in (_BASE, pow(_BASE, -1, 2**64))
             )
-            cls._powers[base] = known
-        return known
+        return cls._powers
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Hash of each slice ``[start, end)``."""
