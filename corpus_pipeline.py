@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensio.llm.decontamination import find_benchmark_passages, remove_hits
+from propensio.llm.decontamination import cut_benchmark_passages
 from propensio.llm.packing import pack_documents
 from propensio.llm.quality_classifier import score_texts
 from propensio.llm.simhash import near_duplicate_groups
@@ -48,22 +48,23 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) ->
     return _with_size(remove_repeated_passages(docs, window=20), docs.columns)
 
 
-def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+def cut_benchmark_text(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Cut passages of 10 words that a benchmark item holds."""
-    found = find_benchmark_passages(docs, spark.read.parquet(f"{tables}/benchmark.parquet"), window=10)
-    return _with_size(remove_hits(found), docs.columns)
+    benchmark = spark.read.parquet(f"{tables}/benchmark.parquet")
+    return _with_size(cut_benchmark_passages(docs, benchmark, window=10), docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Pack all documents into sequences of 1024 tokens."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=0, window=1024)
+    """Pack all documents into sequences of 1024 tokens; workers that served other stages have less memory for words."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return pack_documents(docs, tokenizer, end_id=0, window=1024, most_pieces=200_000)
 
 
 STAGES = [
     ("toxicity", drop_toxic),
     ("near_duplicates", drop_near_duplicates),
     ("repeated_passages", cut_repeated_passages),
-    ("benchmark_passages", cut_benchmark_passages),
+    ("benchmark_passages", cut_benchmark_text),
     ("packing", pack),
 ]
 

@@ -191,6 +191,7 @@ def find_benchmark_passages(
     window: int = 10,
     shard_bytes: int = 1 << 21,
     benchmark_bytes: int = 1 << 23,
+    cut: bool = False,
 ) -> DataFrame:
     """The documents with the benchmark passages found in them.
 
@@ -200,6 +201,8 @@ def find_benchmark_passages(
     columns of these names are replaced. Missing and empty texts have no words; items without words
     are never found, items without a name count as the empty name.
 
+    With ``cut``, the result has the columns of ``docs`` instead, see ``cut_benchmark_passages``.
+
     The documents are not shuffled. The benchmark goes to all tasks in parts of about
     ``benchmark_bytes``; a larger benchmark takes one more step over the same rows for each part.
     """
@@ -209,7 +212,8 @@ def find_benchmark_passages(
         T.StructField("hits", T.ArrayType(span)),
         T.StructField("items", T.ArrayType(T.StringType())),
     ]
-    found = docs.drop(*(field.name for field in added))
+    found = docs if cut else docs.drop(*(field.name for field in added))
+    found = found.withColumnsRenamed({field.name: f"own {field.name}" for field in added} if cut else {})
     schema = T.StructType([*found.schema.fields, *added])
     rows = benchmark.where(F.col(item_text) != "").select(
         F.coalesce(F.col(item).cast("string"), F.lit("")).alias("item"), F.col(item_text).alias("text")
@@ -219,16 +223,22 @@ def find_benchmark_passages(
     for part in range(parts):
         of_part = rows.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part)
         phrases = TestPhrases([tuple(r) for r in of_part.collect()], window)
-        found = found.mapInArrow(_search(phrases, text, shard_bytes), schema)
-    return found
+        last = cut and part == parts - 1
+        names = [name for name in schema.names if name not in ("n_words", "hits", "items")] if last else None
+        step = _search(phrases, text, shard_bytes, names)
+        found = found.mapInArrow(step, T.StructType([schema[name] for name in names or schema.names]))
+    return found.toDF(*docs.columns) if cut else found
+
 
+def _search(phrases: TestPhrases, text: str, shard_bytes: int, cut_names: Sequence[str] | None):
+    """A step over Arrow batches that adds the hits or, given names of columns, cuts them out."""
 
-def _search(phrases: TestPhrases, text: str, shard_bytes: int):
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             texts = texts_of(batch, text)
             for first, end in text_blocks(texts, shard_bytes):
-                yield _with_hits(batch.slice(first, end - first), texts[first:end], phrases)
+                rows = _with_hits(batch.slice(first, end - first), texts[first:end], phrases)
+                yield _cut(rows, cut_names, text) if cut_names else rows
 
     return search
 
@@ -269,20 +279,21 @@ def _with_hits(rows: pa.RecordBatch, texts: Sequence[bytes], phrases: TestPhrase
     return pa.RecordBatch.from_arrays(list(known.values()), list(known))
 
 
-def remove_hits(found: DataFrame, text: str = "text") -> DataFrame:
-    """The documents of ``find_benchmark_passages`` with the passages cut out of their texts, without the added columns."""
-    schema = found.drop("n_words", "hits", "items").schema
+def cut_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", **options) -> DataFrame:
+    """The documents, all columns as before, with the benchmark passages cut out of their texts.
 
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            texts, hits = texts_of(batch, text), batch["hits"].to_pylist()
-            for i, spans in enumerate(hits):
-                if spans:
-                    _, starts, ends, _, _ = _words([texts[i]])
-                    cuts = [0, *(int(x) for s in spans for x in (starts[s["start"]], ends[s["end"] - 1])), len(texts[i])]
-                    texts[i] = b"".join(texts[i][a:b] for a, b in zip(cuts[::2], cuts[1::2], strict=True))
-            new = pa.array(texts, pa.binary(), mask=batch[text].is_null().to_numpy(zero_copy_only=False)).cast(pa.string())
-            columns = [new if name == text else batch[name] for name in schema.names]
-            yield pa.RecordBatch.from_arrays(columns, schema.names)
-
-    return found.mapInArrow(cut, schema)
+    Takes the options of ``find_benchmark_passages``. What stands between the passages stays as it is.
+    """
+    return find_benchmark_passages(docs, benchmark, text, cut=True, **options)
+
+
+def _cut(rows: pa.RecordBatch, names: Sequence[str], text: str) -> pa.RecordBatch:
+    """The named columns of rows with hits, without the hits in the text."""
+    texts = texts_of(rows, text)
+    for i, spans in enumerate(rows["hits"].to_pylist()):
+        if spans:
+            _, starts, ends, _, _ = _words([texts[i]])
+            cuts = [0, *(int(x) for s in spans for x in (starts[s["start"]], ends[s["end"] - 1])), len(texts[i])]
+            texts[i] = b"".join(texts[i][a:b] for a, b in zip(cuts[::2], cuts[1::2], strict=True))
+    new = pa.array(texts, pa.binary(), mask=rows[text].is_null().to_numpy(zero_copy_only=False)).cast(pa.string())
+    return pa.RecordBatch.from_arrays([new if name == text else rows[name] for name in names], list(names))

@@ -67,7 +67,13 @@ def _candidates(ids: np.ndarray, ends: np.ndarray, closes: np.ndarray) -> tuple[
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer: str, end_id: int, key: str = "doc_id", text: str = "text", window: int = 1024
+    docs: DataFrame,
+    tokenizer: str,
+    end_id: int,
+    key: str = "doc_id",
+    text: str = "text",
+    window: int = 1024,
+    most_pieces: int = 800_000,
 ) -> DataFrame:
     """Pieces of documents with their places in sequences of at most ``window`` tokens.
 
@@ -77,9 +83,10 @@ def pack_documents(
     place in the sequence) and ``ids`` (little-endian 32-bit numbers). Rows with missing or
     repeated keys are packed like any other; other columns are ignored.
 
-    Each task packs the rows it reads, without a shuffle; only its last sequence can be short.
+    Each task packs the rows it reads, without a shuffle; only its last sequence can be short. A Python
+    worker remembers the ids of up to ``most_pieces`` words, about 200 bytes each.
     """
-    encoder = TextEncoder(tokenizer)
+    encoder = TextEncoder(tokenizer, most_pieces)
     vocabulary = encoder.vocabulary()
     closes = np.zeros(max([end_id, *vocabulary.values()]) + 1, bool)
     # Byte-level vocabularies write a line end as a letter.

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from propensio.llm.decontamination import find_benchmark_passages, remove_hits
+from propensio.llm.decontamination import cut_benchmark_passages, find_benchmark_passages
 from propensio.llm.host_rules import judge_by_host, text_counts
 from propensio.llm.id_files import pack_planes, read_token_ids, unpack_planes, write_token_ids
 from propensio.llm.labelled import is_held_out
@@ -112,7 +112,10 @@ def test_benchmark_passages(spark, benchmark_bytes):
     found = find_benchmark_passages(frame(spark, rows), benchmark, benchmark_bytes=benchmark_bytes)
     result = {r.doc_id: (r.n_words, {i for h in r.hits for i in range(h.start, h.end)}, r["items"]) for r in found.collect()}
     assert result == expected and any(hit for _, hit, _ in expected.values())
-    for row in remove_hits(found).collect():
+    rest = cut_benchmark_passages(frame(spark, rows), benchmark, benchmark_bytes=benchmark_bytes)
+    assert rest.columns == frame(spark, rows).columns
+    for row in rest.collect():
+        assert row.n_words == row.doc_id  # the column that came with the documents
         count, hit, _ = expected[row.doc_id]
         assert len(find(row.text)) == count - len(hit)
 
