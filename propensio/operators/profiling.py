@@ -38,6 +38,8 @@ def _distinct_text(c, dtype: T.DataType):
         return (present(c, dtype) + F.lit(0.0)).cast("string")
     if isinstance(dtype, T.BinaryType):
         return F.hex(c)
+    if isinstance(dtype, T.TimestampType):
+        return F.unix_micros(c).cast("string")  # as local text, two instants can look alike when clocks go back
     return c.cast("string")
 
 

@@ -267,7 +267,7 @@ PREDICTIONS_CSV_SCHEMA = T.StructType(
         T.StructField("run_id", T.LongType()),
         T.StructField("model_name", T.StringType()),
         T.StructField("application_id", T.LongType()),
-        T.StructField("predicted_acceptance_rate", T.DoubleType()),
+        T.StructField("probability", T.DoubleType()),
         T.StructField("segment", T.StringType()),
         T.StructField("rank", T.IntegerType()),
     ]
@@ -278,12 +278,12 @@ def export_predictions_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every model's ranked, tiered holdout predictions as CSV and read them back."""
     scores = read_table(spark, tables_dir, "holdout_scores")
     ranked = rank_rows(
-        scores.select(*MODEL, "application_id", F.col("score").alias("predicted_acceptance_rate")),
+        scores.select(*MODEL, "application_id", F.col("score").alias("probability")),
         MODEL,
-        [F.col("predicted_acceptance_rate").desc_nulls_last(), F.col("application_id").asc()],
+        [F.col("probability").desc_nulls_last(), F.col("application_id").asc()],
     )
     out = ranked.select(
-        *MODEL, "application_id", "predicted_acceptance_rate", segment(F.col("predicted_acceptance_rate")).alias("segment"), "rank"
+        *MODEL, "application_id", "probability", segment(F.col("probability")).alias("segment"), "rank"
     ).orderBy(*MODEL, "rank")
     path = export_csv(out, fresh_path(spark, "exports", "predictions"))
     return read_csv(spark, path, PREDICTIONS_CSV_SCHEMA)

@@ -110,7 +110,7 @@ def rank_requested_creators(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Fits a small classifier on the invitations, then scores every request row of every
     valid upload against the creator's current feature row: ``(channel_id,
-    predicted_acceptance_rate, segment)``, most likely first.
+    probability, segment)``, most likely first.
     """
     s = TrainingSettings()
     _, model, _ = training.fit_and_predict(_invites(spark, tables_dir), s, 1.0, **{**CLASSIFIER_TREES, "maxIter": 5})
@@ -128,7 +128,7 @@ def score_request_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     by a file stream source, each micro-batch is parsed, joined with the creators' current
     features, scored and tiered, and written once per batch id.
 
-    Returns the written rows ``(upload_id, channel_id, predicted_acceptance_rate, segment)``.
+    Returns the written rows ``(upload_id, channel_id, probability, segment)``.
     The stream runs until the files present have been processed (``availableNow``).
     """
     s = TrainingSettings()
@@ -136,13 +136,12 @@ def score_request_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = fresh_path(spark, "streams", "scores")
     query = score_stream(
         spark,
-        tables_dir,
+        f"{tables_dir}/request_lines.parque[t]",  # a pattern fits a single file as well as a folder of part files
         read_table(spark, tables_dir, "creator_features"),
         model,
         f"{out}/rows",
         f"{out}/checkpoint",
         available_now=True,
-        file_pattern="request_lines.parquet",
     )
     query.awaitTermination()
     if query.exception() is not None:

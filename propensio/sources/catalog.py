@@ -33,7 +33,8 @@ def drop_table_if_exists(spark: SparkSession, name: str) -> bool:
         return False
     if spark.catalog.dropTempView(name):
         return True
-    spark.sql(f"DROP TABLE IF EXISTS {_ident(name)}")
+    kind = "VIEW" if spark.catalog.getTable(name).tableType == "VIEW" else "TABLE"
+    spark.sql(f"DROP {kind} IF EXISTS {_ident(name)}")
     return True
 
 

@@ -78,7 +78,7 @@ def test_stream_scores_like_the_batch_plan(spark, run, small_dir, tmp_path):
     query.awaitTermination(600)
     streamed = read_stream_output(spark, str(tmp_path / "out"))
     batch = score_uploads(parse_request_lines(lines), features, model)
-    key = ["upload_id", "channel_id", "predicted_acceptance_rate", "segment"]
+    key = ["upload_id", "channel_id", "probability", "segment"]
     assert sorted(tuple(r) for r in streamed.select(*key).collect()) == sorted(tuple(r) for r in batch.select(*key).collect())
 
 
