@@ -21,7 +21,8 @@ from tokenizers import Tokenizer
 _WORD_AND_SIGNS = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-^`{-~]+)")
 _readers: dict[str, _Pieces] = {}
 #: Seconds without use after which a worker forgets its pieces, as its next tasks may need the memory.
-_IDLE_S = 3
+#: Tasks pause between encodings while they pack or compress, so this is well above such a pause.
+_IDLE_S = 30
 
 
 class _Pieces:
@@ -38,8 +39,8 @@ class _Pieces:
         self.after_space: dict[str, bytes | None] = {}
 
     def _expire(self) -> None:
-        while time.monotonic() < self.used + _IDLE_S:
-            time.sleep(1)
+        while (left := self.used + _IDLE_S - time.monotonic()) > 0:
+            time.sleep(left)
         for definition in [name for name, reader in _readers.items() if reader is self]:
             del _readers[definition]
 
@@ -94,6 +95,7 @@ class TextEncoder:
         for text, pieces in zip(texts, split, strict=True):
             parts = [reader.first[pieces[0]], *map(after, pieces[1:])]
             ids.append(reader.encode([text])[0] if None in parts else b"".join(parts))
+        reader.used = time.monotonic()
         return ids
 
     def vocabulary(self) -> dict[str, int]:
