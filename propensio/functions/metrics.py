@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propensio.operators.ordering import running_totals
-from propensio.session import broadcast_bounded
 
 EPS = 1e-15
 
@@ -108,7 +107,7 @@ def score_curve(
     )
     curve = running_totals(by_score, group_cols, score, ["pos", "cnt"], descending=True, n_ranges=n_ranges)
     totals = by_score.groupBy(*group_cols).agg(F.sum("pos").alias("total_pos"))
-    return curve.join(broadcast_bounded(totals), group_cols, "inner")
+    return curve.join(totals, group_cols, "inner")
 
 
 def average_precision(

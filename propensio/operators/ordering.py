@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from propensio.session import broadcast_bounded
+from propensio.session import stored
 
 DEFAULT_RANGES = 256
 
@@ -40,7 +40,7 @@ def running_totals(
 
     ``df`` must hold one row per (group, order value) with a non-null order value, which
     is what a ``groupBy(group, value)`` produces. The bounds table has at most
-    ``n_ranges`` rows per group and is broadcast.
+    ``n_ranges`` rows per group and is small.
     """
     group_cols = list(group_cols)
     pcts = [i / n_ranges for i in range(1, n_ranges)]
@@ -48,7 +48,8 @@ def running_totals(
     bounds = df.groupBy(*group_cols).agg(
         F.array_distinct(F.percentile_approx(F.col(order_col), pcts, accuracy)).alias("_bounds")
     )
-    ranged = df.join(broadcast_bounded(bounds), group_cols, "inner").withColumn(
+    bounds = stored(bounds, "bounds")  # approximate, and used for two results that must agree
+    ranged = df.join(bounds, group_cols, "inner").withColumn(
         "_range", F.size(F.filter(F.col("_bounds"), lambda b: b < F.col(order_col)))
     ).drop("_bounds")
 
@@ -65,7 +66,7 @@ def running_totals(
     upto = Window.partitionBy(*group_cols, "_range").orderBy(value_order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    out = ranged.join(broadcast_bounded(offsets), [*group_cols, "_range"], "inner")
+    out = ranged.join(offsets, [*group_cols, "_range"], "inner")
     for v in value_cols:
         out = out.withColumn(f"{prefix}{v}", F.col(f"_off_{v}") + F.sum(v).over(upto))
     return out.drop("_range", *[f"_off_{v}" for v in value_cols])
@@ -84,14 +85,16 @@ def rank_rows(
     sort range-partitions on the group and ordering columns, so a huge group is cut across
     many tasks; each row's rank is its position in its partition plus the number of rows
     of its group in earlier partitions. The statistics table has at most one row per
-    (partition, group) pair, that is fewer than partitions + groups rows, and is broadcast.
+    (partition, group) pair, that is fewer than partitions + groups rows. The sorted rows
+    are stored first: a second sort could cut them at other places.
     """
     group_cols = list(group_cols)
     keys = [F.col(g).asc() for g in group_cols] + list(order)
-    placed = (
+    placed = stored(
         df.orderBy(*keys)
         .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id())
+        .withColumn("_pos", F.monotonically_increasing_id()),
+        "sorted",
     )
     stats = placed.groupBy("_pid", *group_cols).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first")
@@ -100,7 +103,7 @@ def rank_rows(
     stats = stats.select(
         "_pid", *group_cols, "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
     )
-    joined = placed.join(broadcast_bounded(stats), ["_pid", *group_cols], "inner")
+    joined = placed.join(stats, ["_pid", *group_cols], "inner")
     ranked = joined.withColumn(
         rank_col, (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("int")
     )

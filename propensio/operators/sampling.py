@@ -5,11 +5,11 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from propensio.functions.columns import col
-from propensio.session import broadcast_bounded
 
 # Hash ranges used to place the split boundary; 2**16 ranges keep the one range that
 # needs ranking at about n / 65,536 rows per class.
@@ -26,11 +26,21 @@ def preview_rows(df: DataFrame, order_by: str, n: int = 5, descending: bool = Tr
     return df.orderBy(order).limit(n)
 
 
+def _draws(df: DataFrame, seed: int) -> Column:
+    """A number in [0, 1) for each row: by its file and place there, or by its values if it is not read from files."""
+    place = ["_metadata.file_name", "_metadata.row_index"]
+    try:
+        df.select(*place)
+    except AnalysisException:
+        place = [col(c) for c in df.columns]
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *place), 11) * F.lit(2.0**-53)
+
+
 def sample_rows(df: DataFrame, n: int, *, seed: int = 0, n_rows: int | None = None) -> DataFrame:
     """Keep each row with probability ``min(1, n / n_rows)``, then cap at ``n`` rows.
 
-    Rows draw a seeded uniform number, so the same seed on the same input gives the same
-    sample. The cap keeps the ``n`` smallest draws, a top-k over rows that already passed
+    A row's draw is a seeded hash of its file and place, so the same seed on the same files gives
+    the same sample, however the scan is split. The cap keeps the ``n`` smallest draws, a top-k over rows that already passed
     the Bernoulli filter, so about ``n`` rows reach the final task whatever the table size.
     """
     if n <= 0:
@@ -39,8 +49,7 @@ def sample_rows(df: DataFrame, n: int, *, seed: int = 0, n_rows: int | None = No
     if total <= n:
         return df
     fraction = n / total
-    u = F.rand(seed)
-    drawn = df.withColumn("_u", u).where(F.col("_u") < F.lit(fraction))
+    drawn = df.withColumn("_u", _draws(df, seed)).where(F.col("_u") < F.lit(fraction))
     return drawn.orderBy("_u").limit(n).drop("_u")
 
 
@@ -100,7 +109,7 @@ def stratified_split(
         )
     )
     # At most 2**16 ranges per class, and the classes were counted above.
-    placed = hashed.join(broadcast_bounded(ranges), [label, "_r"], "inner")
+    placed = hashed.join(F.broadcast(ranges), [label, "_r"], "inner")
     settled = placed.where(F.col("_side") != "boundary").withColumn(split_col, F.col("_side"))
     edge = placed.where(F.col("_side") == "boundary")
     w = Window.partitionBy(label).orderBy("_h", col(key))

@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from propensio.functions.columns import col
 from propensio.operators.ordering import rank_rows
-from propensio.session import broadcast_bounded
 from propensio.settings import OTHER
 
 SLICES = 64
@@ -63,7 +62,7 @@ def top_k_values(
         ranked = rank_rows(counts, [name_col], order, "rank")
         limit = limits[F.col(name_col)]
         ranked = ranked.where((limit < 0) | (F.col("rank") <= limit))
-    out = ranked.join(broadcast_bounded(totals), name_col, "inner")
+    out = ranked.join(F.broadcast(totals), name_col, "inner")
     return out.select(
         name_col,
         "value",

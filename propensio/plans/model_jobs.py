@@ -9,9 +9,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from propensio.operators import calibration
+from propensio.operators.ordering import rank_rows
 from propensio.plans import training
-from propensio.plans.scoring import rank_requests
+from propensio.plans.scoring import rank_requests, score_requests, score_rows
 from propensio.session import fresh_path, work_root
 from propensio.settings import TrainingSettings
 from propensio.sources import registry
@@ -105,19 +108,63 @@ def train_classifier_and_publish(spark: SparkSession, tables_dir: str) -> DataFr
     return _train_and_publish(spark, tables_dir, "classifier", ["AveragePrecisionScore"])
 
 
+def _serving_path(spark: SparkSession, tables_dir: str) -> str:
+    """Where the classifier that the manifest names is stored; if no model is there yet, one is fitted and saved first."""
+    manifest = read_table(spark, tables_dir, "model_manifest")
+    path = registry.model_path(registry.serving_model_uri(manifest, "classifier"), work_root(spark))
+    if not registry.is_stored(spark, path):
+        invites = _invites(spark, tables_dir)
+        _, model, _ = training.fit_and_predict(invites, TrainingSettings(), CLASSIFIER_POSITIVE_WEIGHT, **CLASSIFIER_TREES)
+        registry.save_model(model, path)
+    return path
+
+
+def predict_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The served classifier's acceptance probability for every creator feature row, repeats included."""
+    model = registry.load_model(_serving_path(spark, tables_dir))
+    return score_rows(model, read_table(spark, tables_dir, "creator_features"), ["channel_id", "updated_at"])
+
+
 def rank_requested_creators(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which requested creators are most likely to accept, and in which tier?
 
-    Fits a small classifier on the invitations, then scores every request row of every
-    valid upload against the creator's current feature row: ``(channel_id,
-    probability, segment)``, most likely first.
+    Scores every creator named in a valid upload with the served model and returns each upload's
+    requests, most likely first: ``(upload_id, line_no, channel_id, probability, segment)``.
     """
-    s = TrainingSettings()
-    _, model, _ = training.fit_and_predict(_invites(spark, tables_dir), s, 1.0, **{**CLASSIFIER_TREES, "maxIter": 5})
+    model = registry.load_model(_serving_path(spark, tables_dir))
     parsed = parse_request_lines(read_table(spark, tables_dir, "request_lines"))
     return rank_requests(parsed, read_table(spark, tables_dir, "creator_features"), model)
 
 
+def calibrated_request_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each upload's requested creators, ranked and tiered by calibrated acceptance probability.
+
+    The calibration is isotonic, fitted on the served model's scores of its test rows and stored
+    under the model's name. The ranked rows are also written as CSV files, one folder per upload.
+    """
+    path = _serving_path(spark, tables_dir)
+    model, s = registry.load_model(path), TrainingSettings()
+    test = training.split_rows(_invites(spark, tables_dir), s).where(F.col("split") == "test")
+    one = F.lit(1).alias("model")
+    holdout = score_rows(model, test, [s.label]).select(one, s.label, "probability")
+    blocks_path = fresh_path(spark, "calibrations", path.rsplit("/", 1)[-1])
+    calibration.fit_isotonic(holdout, ["model"], "probability", s.label).write.parquet(blocks_path)
+    blocks = spark.read.parquet(blocks_path)
+
+    def calibrate(scored: DataFrame) -> DataFrame:
+        return calibration.apply_isotonic(scored.select("*", one), blocks, ["model"], "probability").drop("model")
+
+    parsed = parse_request_lines(read_table(spark, tables_dir, "request_lines"))
+    features = read_table(spark, tables_dir, "creator_features")
+    scored = score_requests(parsed, features, model, keep=["upload_id", "line_no"], calibrate=calibrate)
+    ranked = rank_rows(scored, ["upload_id"], [F.col("calibrated").desc(), F.col("line_no").asc()]).select(
+        "upload_id", "line_no", "channel_id", "probability", "calibrated", "segment", "rank"
+    )
+    files = ranked.repartitionByRange("upload_id", "rank").sortWithinPartitions("upload_id", "rank")
+    files.write.partitionBy("upload_id").option("header", True).csv(fresh_path(spark, "exports", "requests"))
+    return ranked
+
+
 def train_rate_regressor_and_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tune rate regressors on three objectives, gate on R² and lowest log loss, publish."""
     return _train_and_publish(spark, tables_dir, "regressor", ["AveragePrecisionScore", "LogLoss", "RMSE"])
@@ -131,19 +178,18 @@ def score_request_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     Returns the written rows ``(upload_id, channel_id, probability, segment)``.
     The stream runs until the files present have been processed (``availableNow``).
     """
-    s = TrainingSettings()
-    _, model, _ = training.fit_and_predict(_invites(spark, tables_dir), s, 1.0, **{**CLASSIFIER_TREES, "maxIter": 5})
+    model = registry.load_model(_serving_path(spark, tables_dir))
     out = fresh_path(spark, "streams", "scores")
     query = score_stream(
         spark,
         f"{tables_dir}/request_lines.parque[t]",  # a pattern fits a single file as well as a folder of part files
         read_table(spark, tables_dir, "creator_features"),
         model,
-        f"{out}/rows",
+        f"{out}/scores",
         f"{out}/checkpoint",
         available_now=True,
     )
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return read_stream_output(spark, f"{out}/rows")
+    return read_stream_output(spark, f"{out}/scores")

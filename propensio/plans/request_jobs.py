@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from propensio.operators import joins
+from propensio.session import write_report
 from propensio.sources import requests
 from propensio.sources.tables import read_table
 
@@ -35,9 +36,11 @@ PARSE_REQUEST_LINES_SQL = f"WITH {_LINES_CTE}\nSELECT upload_id, line_no, channe
 def parse_request_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per data line of each valid upload: id and campaign kept as text.
 
-    Invalid uploads are a side output: :func:`propensio.sources.requests.invalid_uploads`.
+    Invalid uploads are written to the report ``invalid_uploads``.
     """
-    return requests.parse_request_lines(read_table(spark, tables_dir, "request_lines"))
+    lines = read_table(spark, tables_dir, "request_lines")
+    write_report(requests.invalid_uploads(lines), "invalid_uploads")
+    return requests.parse_request_lines(lines)
 
 
 REQUEST_UPLOAD_REPORT_SQL = f"""

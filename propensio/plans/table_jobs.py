@@ -8,11 +8,13 @@ for DuckDB over views named after the tables; the tests compare the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from propensio.operators import profiling, sampling
 from propensio.operators.cleaning import column_ranges
 from propensio.operators.vocabulary import top_k_values as top_k
 from propensio.plans.tables import build_current_features as build_current
+from propensio.session import write_report
 from propensio.sources import catalog
 from propensio.sources.tables import TABLES, load_dataset, read_table, register_views, scan_query, scan_table, table_path
 
@@ -147,10 +149,10 @@ def profile_columns_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 def summarize_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact row count and the profile of a sample of at most 10,000 invitations.
 
-    The five-row tail preview is :func:`preview_rows`; it is also available on the
-    :class:`~propensio.operators.profiling.TableSummary` this job builds.
+    The five invitations with the greatest ``application_id`` are written to the report ``invites_preview``.
     """
     summary = profiling.summarize_table(read_table(spark, tables_dir, "invites"), order_by="application_id", seed=11)
+    write_report(summary.preview, "invites_preview")
     return summary.profile
 
 
@@ -212,10 +214,10 @@ def materialize_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_current_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write ``current_creator_features`` (latest row per creator) and return its rows.
 
-    The build also counts and profiles the written table; both are on the returned
-    :class:`~propensio.plans.tables.TableBuild` of :func:`propensio.plans.tables.build_current_features`.
+    The written table's row count and column profile go to the report ``current_creator_features``.
     """
     build = build_current(spark, read_table(spark, tables_dir, "creator_features"))
+    write_report(build.profile.withColumn("n_rows", F.lit(build.n_rows)), "current_creator_features")
     return build.table
 
 

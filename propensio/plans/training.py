@@ -229,7 +229,7 @@ def early_stopping_curve(
     One model is boosted for ``max_rounds``; each tree's output on the holdout rows is
     added up round by round (margins), turned into probabilities and scored as PR-AUC in
     one grouped aggregate with the round as the group. ``stop_round`` is the first round
-    that follows ``patience`` rounds without a better PR-AUC (or the last round).
+    that follows ``patience`` rounds without a better PR-AUC, or NULL if patience never ran out.
     """
     enc = encode(split_rows(df, s), s)
     model = fit_trees(enc, s, 1.0, **{**params, "maxIter": max_rounds})
@@ -270,7 +270,7 @@ def early_stopping_curve(
         "best_pr_auc",
         "best_round",
         "rounds_since_best",
-        F.lit(int(stop if stop is not None else len(trees))).alias("stop_round"),
+        F.lit(stop).cast("int").alias("stop_round"),
     )
 
 
@@ -316,7 +316,7 @@ def draw_trials(space: SearchSpace, n: int, seed: int) -> list[dict]:
                 n_estimators=int(rng.integers(space.n_estimators[0], space.n_estimators[1] + 1)),
                 learning_rate=float(math.exp(rng.uniform(math.log(lr_lo), math.log(lr_hi)))),
                 max_depth=int(rng.integers(space.max_depth[0], space.max_depth[1] + 1)),
-                min_child_weight=float(rng.uniform(*space.min_child_weight)),
+                min_child_weight=float(rng.integers(space.min_child_weight[0], space.min_child_weight[1] + 1)),
                 scale_pos_weight=int(rng.integers(space.scale_pos_weight[0], space.scale_pos_weight[1] + 1)),
                 subsample=float(rng.uniform(*space.subsample)),
                 colsample_bytree=float(rng.uniform(*space.colsample_bytree)),
@@ -328,22 +328,16 @@ def draw_trials(space: SearchSpace, n: int, seed: int) -> list[dict]:
     return out
 
 
-def mllib_params(p: dict, space: SearchSpace, budget: int | None = None) -> dict:
-    """Map drawn settings to ``GBTClassifier`` parameters.
-
-    Trees: ``n_estimators`` scaled by ``trees_per_estimator`` and capped; depth and rows
-    per leaf capped for affordable fits; ``colsample_bytree`` becomes the per-node feature
-    share; ``gamma`` a minimum information gain.
-    """
-    trees = budget if budget is not None else max(2, min(space.max_trees, round(p["n_estimators"] * space.trees_per_estimator)))
+def mllib_params(p: dict, budget: int | None = None) -> dict:
+    """Drawn settings as ``GBTClassifier`` parameters; ``budget`` replaces the number of trees."""
     return dict(
-        maxIter=int(trees),
-        stepSize=float(min(1.0, p["learning_rate"])),
-        maxDepth=int(min(space.depth_cap, p["max_depth"])),
-        minInstancesPerNode=int(max(1, min(space.min_rows_cap, round(p["min_child_weight"])))),
-        subsamplingRate=float(p["subsample"]),
-        featureSubsetStrategy=f"{float(p['colsample_bytree']):.4f}",
-        minInfoGain=float(p["gamma"]) / 1000.0,
+        maxIter=p["n_estimators"] if budget is None else int(budget),
+        stepSize=p["learning_rate"],
+        maxDepth=p["max_depth"],
+        minInstancesPerNode=int(p["min_child_weight"]),
+        subsamplingRate=p["subsample"],
+        featureSubsetStrategy=str(p["colsample_bytree"]),
+        minInfoGain=p["gamma"],
     )
 
 
@@ -412,7 +406,7 @@ def _fit_trials(enc: Encoded, s: TrainingSettings, trial_ids, drawn, budgets: di
         data = with_weight(enc.train, s.label, w)
         maps = []
         for t in ts:
-            p = mllib_params(drawn[t], s.search, None if budgets is None else budgets[t])
+            p = mllib_params(drawn[t], None if budgets is None else budgets[t])
             maps.append({est.getParam(k): v for k, v in p.items()})
         t0 = _now()
         fits = est.fitMultiple(data, maps)

@@ -1,4 +1,4 @@
-"""Where jobs keep what they write, and how small sides are broadcast.
+"""Where jobs keep what they write, and how partitions are sized.
 
 Jobs that persist tables, models, manifests or CSV files write under one shared root:
 the cluster's checkpoint directory when the session names one, else the SQL warehouse.
@@ -10,7 +10,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def work_root(spark: SparkSession) -> str:
@@ -39,20 +38,22 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([work_root(spark), *parts, uuid.uuid4().hex])
 
 
-def broadcast_bounded(df: DataFrame) -> DataFrame:
-    """Broadcast a side whose row count is bounded by construction.
+def stored(df: DataFrame, *parts: str) -> DataFrame:
+    """Write ``df`` once under the work root and read it back.
 
-    Callers use this only for tables whose size is fixed by parameters (a vocabulary,
-    per-group range bounds, per-partition statistics), never for data that grows with
-    the input. Everything else is left to adaptive execution, which converts a join to a
-    broadcast only after measuring the materialised side.
+    For rows that several later steps must see alike, such as sampled bounds or positions
+    in a sort: computed twice, they could differ, and a lost executor would compute them again.
     """
-    return F.broadcast(df)
+    path = fresh_path(df.sparkSession, *parts)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def count_at_most(df: DataFrame, limit: int) -> int:
-    """Count rows, stopping once more than ``limit`` are seen."""
-    return df.limit(limit + 1).count()
+def write_report(df: DataFrame, name: str) -> str:
+    """Write a job's side output as Parquet to a new folder under ``reports/<name>``; returns its path."""
+    path = fresh_path(df.sparkSession, "reports", name)
+    df.write.parquet(path)
+    return path
 
 
 MIB = 1024 * 1024
@@ -63,18 +64,16 @@ def scale_settings(
     total_cores: int,
     *,
     partition_bytes: int = 256 * MIB,
-    max_shuffle_partitions: int = 50_000,
 ) -> dict[str, str]:
     """Session settings that keep scan and shuffle partitions near ``partition_bytes``.
 
     Scans split files into ``partition_bytes`` pieces. The first shuffle of a job gets one
-    partition per ``partition_bytes`` of input (at least two per core, at most
-    ``max_shuffle_partitions``); adaptive execution then merges small partitions and
+    partition per ``partition_bytes`` of input, and at least two per core; adaptive execution then merges small partitions and
     splits skewed join partitions at run time, so a key holding a third of the rows is
     spread over several tasks.
     """
     wanted = -(-int(input_bytes) // int(partition_bytes))
-    shuffle = max(2 * int(total_cores), min(int(max_shuffle_partitions), wanted))
+    shuffle = max(2 * int(total_cores), wanted)
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",

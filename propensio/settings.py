@@ -66,24 +66,20 @@ OBJECTIVE_BETA = {"F1Score": 1.0, "RecallScore": 2.0, "PrecisionScore": 0.5}
 
 @dataclass(frozen=True)
 class SearchSpace:
-    """Ranges of the boosted-tree hyper-parameter search.
+    """Ranges of the boosted-tree hyper-parameter search, in the learner's own terms.
 
-    ``n_estimators`` is drawn over the full range and mapped to a tree budget by
-    ``trees_per_estimator`` so that a search stays affordable; the drawn value is recorded.
+    What is drawn is fitted and recorded as it is: trees, step size, depth, rows per leaf, weight of
+    positives, share of rows per tree, share of features per node, and least information gain (``gamma``).
     """
 
-    n_estimators: tuple[int, int] = (5000, 20000)
+    n_estimators: tuple[int, int] = (5, 20)
     learning_rate: tuple[float, float] = (0.005, 0.5)
     max_depth: tuple[int, int] = (4, 20)
-    min_child_weight: tuple[float, float] = (10.0, 1000.0)
+    min_child_weight: tuple[int, int] = (10, 1000)
     scale_pos_weight: tuple[int, int] = (1, 100)
     subsample: tuple[float, float] = (0.5, 1.0)
     colsample_bytree: tuple[float, float] = (0.3, 1.0)
-    gamma: tuple[float, float] = (0.0, 10.0)
-    trees_per_estimator: float = 1.0 / 1000.0
-    max_trees: int = 20
-    depth_cap: int = 8
-    min_rows_cap: int = 50
+    gamma: tuple[float, float] = (0.0, 0.01)
 
 
 @dataclass(frozen=True)

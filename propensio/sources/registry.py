@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import warnings
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,29 +76,52 @@ def manifest_rows(
     )
 
 
+def model_path(uri: str, root: str | None = None) -> str:
+    """Where the model of a manifest row lies: relative uris are under ``root``."""
+    return uri if root is None or "://" in uri or uri.startswith("/") else f"{root.rstrip('/')}/{uri}"
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.text(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
+
+
+def is_stored(spark: SparkSession, path: str) -> bool:
+    """Whether a fitted pipeline was saved at ``path``."""
+    return _exists(spark, f"{path}/metadata")
+
+
 def store_published_models(published: DataFrame, root: str | None = None, path_col: str = "path") -> list[str]:
     """Copy each published candidate's saved model from its ``path`` to its ``uri``.
 
-    Relative uris are placed under ``root``. Returns the uris whose source model could not
-    be read (they are reported, not silently dropped).
+    Models already at their uri stay as they are. Returns the uris that have no model,
+    because none was saved at the candidate's path.
     """
-    missing = []
+    spark, missing = published.sparkSession, []
     for r in published.select(path_col, "uri").collect():
-        target = r["uri"] if root is None or "://" in r["uri"] or r["uri"].startswith("/") else f"{root}/{r['uri']}"
-        try:
-            model = PipelineModel.load(r[path_col])
-        except Exception:
-            missing.append(r["uri"])
+        source, target = model_path(r[path_col], root), model_path(r["uri"], root)
+        if is_stored(spark, target):
             continue
-        save_model(model, target)
+        if is_stored(spark, source):
+            save_model(load_model(source), target)
+        else:
+            missing.append(r["uri"])
     if missing:
-        warnings.warn(f"no stored model found for {len(missing)} published candidates: {missing[:5]}")
+        warnings.warn(f"no stored model found for {len(missing)} published candidates: {missing}")
     return missing
 
 
 def append_manifest(rows: DataFrame, manifest_path: str) -> None:
-    """Append rows to the manifest; earlier rows are never changed."""
-    rows.select(*MANIFEST_COLUMNS).write.mode("append").parquet(manifest_path)
+    """Append the rows whose uri the manifest lacks; earlier rows are never changed."""
+    rows = rows.select(*MANIFEST_COLUMNS)
+    if _exists(rows.sparkSession, manifest_path):
+        rows = rows.join(read_manifest(rows.sparkSession, manifest_path), "uri", "left_anti").select(*MANIFEST_COLUMNS)
+    rows.write.mode("append").parquet(manifest_path)
 
 
 def read_manifest(spark: SparkSession, manifest_path: str) -> DataFrame:

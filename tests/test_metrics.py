@@ -138,6 +138,22 @@ def test_exact_median_matches_python(spark):
     assert 9 not in got
 
 
+def test_rank_rows_of_a_large_group_without_shuffle_reuse(spark):
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        df = spark.range(2_000_000).select(
+            F.when(F.col("id") % 3 == 0, 0).otherwise(1).alias("g"),
+            (F.hash("id") % 1000).alias("s"),
+            F.col("id").alias("k"),
+            F.sha2(F.col("id").cast("string"), 256).alias("extra"),
+        )
+        ranked = rank_rows(df, ["g"], [F.col("s").desc(), F.col("k").asc()])
+        found = ranked.groupBy("g").agg(F.count("*"), F.countDistinct("rank"), F.min("rank"), F.max("rank")).collect()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert {tuple(r) for r in found} == {(0, 666_667, 666_667, 1, 666_667), (1, 1_333_333, 1_333_333, 1, 1_333_333)}
+
+
 def test_rank_rows_is_a_permutation_per_group(spark):
     rows = [(i % 3, float(i % 7), i) for i in range(200)]
     df = spark.createDataFrame(rows, "g int, s double, k int").repartition(5)

@@ -112,7 +112,7 @@ def test_early_stopping_curve_stop_round(spark, small_dir):
         assert r["best_pr_auc"] == pytest.approx(best)
         if stop is None and r["round"] - best_round >= 3:
             stop = r["round"]
-    assert {r["stop_round"] for r in curve} == {stop or 12}
+    assert {r["stop_round"] for r in curve} == {stop}
 
 
 def test_baseline_trial_comes_first():
