@@ -8,6 +8,8 @@ The reference is indexed in blocks of text around content-defined anchors (see
 one factor. Where only a part can recur, the block's words are factored one by one against
 the reference blocks of the same anchor. After a factor, parsing resumes just early enough
 to see every window across the factor's end, as such a window may copy another block.
+Words around an anchor in very many surroundings are compared window by window instead, so
+that they spread over the cluster.
 """
 
 from __future__ import annotations
@@ -34,7 +36,7 @@ from propensio.llm.packed_rows import (
     texts_of,
     unbundle,
 )
-from propensio.llm.shared_phrases import ANSWER, COPIED, OPEN, share_phrases, spread
+from propensio.llm.shared_phrases import COPIED, COPIES, OPEN, PhraseFinder, settle, share_phrases, spread
 from propensio.llm.word_arrays import WHITE_SPACE, joined, separator_table, word_bounds, word_symbols
 
 _FACTOR = 3
@@ -70,7 +72,7 @@ class ReferenceIndex:
 
 
 def remove_repeated_passages(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = 20, anchor: int = 8
+    docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = 20, anchor: int = 8, crowd: int = 10_000
 ) -> DataFrame:
     """The documents without the words of passages that start earlier, too.
 
@@ -81,7 +83,8 @@ def remove_repeated_passages(
     Returns all columns of ``docs`` with the new text, and ``n_words`` and ``n_removed`` (long);
     input columns of these names are replaced. Missing and empty texts have no words and stay
     as they are. Rows with a missing ``key`` come first, rows that share one count as one
-    document in any order. ``anchor`` (less than ``window``) only affects speed.
+    document in any order. ``anchor`` (less than ``window``) and ``crowd``, the most phrases around one
+    anchor that are compared in one task, only affect speed.
     """
     added = ("n_words", "n_removed")
     docs = docs.drop(*added)
@@ -91,36 +94,40 @@ def remove_repeated_passages(
         symbols, firsts = word_symbols(texts)
         return symbols, firsts[:-1], firsts[1:]
 
-    answers = share_phrases(blocks, key, text, symbols_of, window, anchor, within_document=True).checkpoint()
     shards = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    finder = PhraseFinder(key, text, symbols_of, window, anchor, within_document=True, crowd=crowd, shards=shards)
+    answers = share_phrases(blocks, finder).checkpoint()
 
     def send_open(block: int, messages: Iterator[tuple[int, bytes]]) -> Iterator[pa.RecordBatch]:
-        """Send the words of open phrases to the shard of their anchor."""
-        found = []
+        """Send the words of open phrases to the shard of their anchor, and the windows of crowded ones to their own."""
+        answered = []
         for kind, data in messages:
             if kind != ROWS:
-                found.append(get(data, *ANSWER))
-            elif found:
+                answered.append((kind, data))
+            elif any(kind == OPEN for kind, _ in answered):
                 rows = read_rows(data)
-                texts = texts_of(rows, text)
-                words = [w for t in texts for w in t.split()]
-                firsts = np.cumsum([0, *(len(t.split()) for t in texts)])
-                anchors, starts, counts = (np.concatenate(c) for c in zip(*found, strict=True))
-                documents = ids_of(rows, key)[np.searchsorted(firsts, starts, "right") - 1]
+                symbols, phrases, documents = finder.read(rows)
+                opened, crowded = finder.unsettled(phrases, answered)
+                out = finder.deal_windows(block, symbols, phrases.take(crowded), documents[crowded])
+                words = [w for t in texts_of(rows, text) for w in t.split()]
+                anchors = (phrases.anchors[opened] >> np.uint64(32)).astype(np.uint32)
+                starts, counts, documents = phrases.starts[opened], phrases.counts[opened], documents[opened]
                 where = anchors % np.uint32(shards)
                 order = np.argsort(where, kind="stable")
                 cuts = np.searchsorted(where[order], np.arange(shards + 1))
-                out = []
                 for shard in np.flatnonzero(np.diff(cuts)):
                     part = order[cuts[shard] : cuts[shard + 1]]
                     spans = zip(starts[part].tolist(), counts[part].tolist(), strict=True)
                     lines = b"\n".join(b" ".join(words[s : s + n + window - 1]) for s, n in spans)
-                    numbers = put(anchors[part], documents[part], starts[part])
+                    numbers = put(anchors[part], documents[part], starts[part].astype(np.uint32))
                     out.append((int(shard), OPEN, bundle(block, numbers, lines)))
                 yield message(out, "shard")
 
     def factor(shard: int, messages: Iterator[tuple[int, bytes]]) -> Iterator[pa.RecordBatch]:
         """Parse the phrases of each anchor in corpus order."""
+        if shard >= shards:
+            yield from settle(messages, within_document=True)
+            return
         phrases = []
         for _, data in messages:
             block, numbers, lines = unbundle(data)
@@ -140,16 +147,14 @@ def remove_repeated_passages(
         for block, spans in found.items():
             yield message([(block, _FACTOR, put(*np.array(spans, np.uint32).T.copy()))])
 
-    opened = gathered(
-        send_blocks(blocks, answers.where(F.col("kind") == OPEN)), "block", send_open, "shard long, kind int, data binary"
-    )
+    opened = gathered(send_blocks(blocks, answers), "block", send_open, "shard long, kind int, data binary")
     factors = gathered(opened, "shard", factor, "block long, kind int, data binary")
 
     def remove(_: int, messages: Iterator[tuple[int, bytes]]) -> Iterator[pa.RecordBatch]:
         starts, ends = [], []
         for kind, data in messages:
             if kind == COPIED:
-                _, first, count = get(data, *ANSWER)
+                first, count = get(data, *COPIES)
                 starts.append(first)
                 ends.append(first + count + np.uint32(window - 1))
             elif kind == _FACTOR:

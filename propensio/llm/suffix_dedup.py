@@ -4,7 +4,8 @@ Text that may recur is found by its phrases (see ``shared_phrases``): a phrase t
 document has as a whole goes as a whole. The texts of all other phrases whose anchor has
 several forms are dealt out into shards by anchor. Each shard gets a suffix array by induced
 sorting. Where neighbours in it share ``window`` bytes or more, the same string stands at
-several places, and the document with the smallest id keeps it.
+several places, and the document with the smallest id keeps it. Text around an anchor in very
+many surroundings is compared window by window instead, so that it spreads over the cluster.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from propensio.llm.packed_rows import (
     texts_of,
     unbundle,
 )
-from propensio.llm.shared_phrases import ANSWER, COPIED, OPEN, share_phrases, spread
+from propensio.llm.shared_phrases import COPIED, COPIES, OPEN, PhraseFinder, settle, share_phrases, spread
 from propensio.llm.suffix_arrays import common_prefixes, suffix_array
 from propensio.llm.word_arrays import byte_symbols, joined
 
@@ -56,7 +57,7 @@ def repeated_strings(text: np.ndarray, documents: np.ndarray, window: int) -> np
 
 
 def remove_shared_strings(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = 50, anchor: int = 16
+    docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = 50, anchor: int = 16, crowd: int = 10_000
 ) -> DataFrame:
     """The documents without the bytes of strings that start in an earlier document, too.
 
@@ -66,7 +67,8 @@ def remove_shared_strings(
     Returns all columns of ``docs`` but ``text``, with ``kept`` (binary, as cuts can fall inside a character),
     ``n_bytes``, ``n_removed`` and ``n_spans`` (long, the maximal runs removed); input columns of these names are
     replaced. Missing texts are empty. Rows with a missing ``key`` come first; rows that share one count as one
-    document. ``anchor`` (less than ``window``) only affects speed.
+    document. ``anchor`` (less than ``window``) and ``crowd``, the most phrases around one anchor that are
+    compared in one task, only affect speed.
     """
     added = ("n_bytes", "n_removed", "n_spans")
     docs = docs.drop("kept", *added)
@@ -76,35 +78,40 @@ def remove_shared_strings(
         data, offsets = joined(texts)
         return byte_symbols(data), offsets[:-1], offsets[1:] - 1
 
-    answers = share_phrases(blocks, key, text, symbols_of, window, anchor, within_document=False).checkpoint()
     shards = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    finder = PhraseFinder(key, text, symbols_of, window, anchor, within_document=False, crowd=crowd, shards=shards)
+    answers = share_phrases(blocks, finder).checkpoint()
 
     def send_open(block: int, messages: Iterator[tuple[int, bytes]]) -> Iterator[pa.RecordBatch]:
-        """Send the texts of open phrases to the shard of their anchor."""
-        found = []
+        """Send the texts of open phrases to the shard of their anchor, and the windows of crowded ones to their own."""
+        answered = []
         for kind, data in messages:
             if kind != ROWS:
-                found.append(get(data, *ANSWER))
-            elif found:
+                answered.append((kind, data))
+            elif any(kind == OPEN for kind, _ in answered):
                 rows = read_rows(data)
-                content, offsets = joined(texts_of(rows, text))
-                content = content.tobytes()
-                anchors, starts, counts = (np.concatenate(c) for c in zip(*found, strict=True))
-                documents = ids_of(rows, key)[np.searchsorted(offsets, starts, "right") - 1]
-                where = anchors % np.uint32(shards)
+                symbols, phrases, documents = finder.read(rows)
+                opened, crowded = finder.unsettled(phrases, answered)
+                out = finder.deal_windows(block, symbols, phrases.take(crowded), documents[crowded])
+                content = joined(texts_of(rows, text))[0].tobytes()
+                starts, counts, documents = phrases.starts[opened], phrases.counts[opened], documents[opened]
+                where = (phrases.anchors[opened] >> np.uint64(32)) % np.uint64(shards)
                 order = np.argsort(where, kind="stable")
                 cuts = np.searchsorted(where[order], np.arange(shards + 1))
-                out = []
                 for shard in np.flatnonzero(np.diff(cuts)):
                     part = order[cuts[shard] : cuts[shard + 1]]
                     spans = zip(starts[part].tolist(), counts[part].tolist(), strict=True)
                     # Texts may hold a 0 byte; 254, which UTF-8 has not either, takes its place.
                     pieces = [content[s : s + n + window - 1].replace(b"\0", b"\xfe") for s, n in spans]
-                    out.append((int(shard), OPEN, bundle(block, put(documents[part], starts[part]), b"\0".join([*pieces, b""]))))
+                    numbers = put(documents[part], starts[part].astype(np.uint32))
+                    out.append((int(shard), OPEN, bundle(block, numbers, b"\0".join([*pieces, b""]))))
                 yield message(out, "shard")
 
     def compare(shard: int, messages: Iterator[tuple[int, bytes]]) -> Iterator[pa.RecordBatch]:
         """Find the strings of a shard that an earlier document has."""
+        if shard >= shards:
+            yield from settle(messages, within_document=False)
+            return
         numbers, pieces = [], []
         for _, data in messages:
             block, columns, text_of_block = unbundle(data)
@@ -129,8 +136,7 @@ def remove_shared_strings(
                 counts = (lasts[own] - firsts[own] + 1).astype(np.uint32)
                 yield message([(int(block), OPEN, put(firsts[own].astype(np.uint32), counts))])
 
-    opened = answers.where(F.col("kind") == OPEN)
-    sent = gathered(send_blocks(blocks, opened), "block", send_open, "shard long, kind int, data binary")
+    sent = gathered(send_blocks(blocks, answers), "block", send_open, "shard long, kind int, data binary")
     strings = gathered(sent, "shard", compare, "block long, kind int, data binary")
 
     names = [name for name in docs.columns if name != text]
@@ -144,7 +150,7 @@ def remove_shared_strings(
         starts, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for kind, data in messages:
             if kind != ROWS:
-                first, count = get(data, *ANSWER)[1:] if kind == COPIED else get(data, np.uint32, np.uint32)
+                first, count = get(data, *COPIES) if kind == COPIED else get(data, np.uint32, np.uint32)
                 starts.append(first.astype(np.int64))
                 counts.append(count.astype(np.int64))
             else:

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import re
+import sys
 
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
+from propensio.llm import shared_phrases
 from propensio.llm.components import connected_components
+from propensio.llm.packed_rows import gathered
 from propensio.llm.simhash import near_duplicate_groups, tree_links
 from propensio.llm.substring_dedup import remove_repeated_passages
 from propensio.llm.suffix_arrays import common_prefixes, suffix_array
@@ -32,9 +36,10 @@ def direct_passages(rows, window):
     return kept
 
 
-def test_repeated_passages_match_a_direct_search(spark):
+@pytest.mark.parametrize("crowd", [10_000, 3, 0])
+def test_repeated_passages_match_a_direct_search(spark, crowd):
     rows = invented_texts()
-    found = remove_repeated_passages(frame(spark, rows), window=20).collect()
+    found = remove_repeated_passages(frame(spark, rows), window=20, crowd=crowd).collect()
     expected = direct_passages(rows, 20)
     assert any(removed for _, removed, _ in expected.values())
     result = {r.doc_id: (r.n_words, r.n_removed, [w for w in re.split(SPACE, r.text or "") if w]) for r in found}
@@ -43,7 +48,8 @@ def test_repeated_passages_match_a_direct_search(spark):
     assert all(r.text == texts[r.doc_id] and r.score == "kept" for r in found if r.n_removed == 0)
 
 
-def test_shared_strings_match_a_direct_search(spark):
+@pytest.mark.parametrize("crowd", [10_000, 3, 0])
+def test_shared_strings_match_a_direct_search(spark, crowd):
     rows = invented_texts(seed=8)
     first, expected = {}, {}
     for key, text in sorted(rows):
@@ -54,11 +60,34 @@ def test_shared_strings_match_a_direct_search(spark):
                 gone[at : at + 50] = b"\1" * 50
         kept = bytes(c for c, g in zip(data, gone, strict=True) if not g)
         expected[key] = (len(data), sum(gone), len(re.findall(b"\1+", bytes(gone))), kept)
-    found = remove_shared_strings(frame(spark, rows), window=50).collect()
+    found = remove_shared_strings(frame(spark, rows), window=50, crowd=crowd).collect()
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found} == expected
     assert any(removed for _, removed, _, _ in expected.values())
 
 
+@pytest.mark.parametrize("remove", [remove_repeated_passages, remove_shared_strings])
+def test_surroundings_of_a_common_line_are_spread(spark, monkeypatch, remove):
+    received = []
+
+    def watched(messages, to, read, schema):
+        if to == "shard":
+            received.append(messages)
+        return gathered(messages, to, read, schema)
+
+    for module in (shared_phrases, sys.modules[remove.__module__]):
+        monkeypatch.setattr(module, "gathered", watched)
+    line = " ".join(f"w{i}" for i in range(19))
+    docs = spark.range(12_000).select(F.col("id").alias("doc_id"), F.format_string(f"%x {line} %x", "id", "id").alias("text"))
+    result = remove(docs)
+    if remove is remove_repeated_passages:
+        assert result.where("n_removed > 0").count() == 0
+    assert len(received) == 2
+    for messages in received:
+        compared = messages.where(F.col("kind") != shared_phrases.COPIED)
+        sizes = [r.size for r in compared.groupBy("shard").agg(F.sum(F.length("data")).alias("size")).collect()]
+        assert max(sizes) < sum(sizes) / 4
+
+
 def test_near_duplicates_match_a_direct_search(spark):
     rows = invented_texts(seed=9)
     prints = {}
