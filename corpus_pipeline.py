@@ -37,10 +37,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group; rows without an id stay."""
-    groups = near_duplicate_groups(docs, shingle=4, distance=4)
-    others = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each near-duplicate group: one with the smallest id, or without an id if none has one.
+
+    ``docs`` is read from files; a row's place in them tells rows with missing or repeated ids apart.
+    """
+    place = "place"
+    while place in docs.columns:
+        place += "_"
+    order = (F.isnull("doc_id").alias("missing"), "doc_id", "_metadata.file_path", "_metadata.row_index")
+    placed = docs.withColumn(place, F.struct(*order))
+    groups = near_duplicate_groups(placed, place, shingle=4, distance=4)
+    others = groups.where(F.col(place) != F.col("component_id")).select(place)
+    return placed.join(others, place, "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

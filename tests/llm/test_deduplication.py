@@ -10,6 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_near_duplicates
 from propensio.llm import shared_phrases
 from propensio.llm.components import connected_components
 from propensio.llm.packed_rows import gathered
@@ -155,3 +156,11 @@ def test_rows_without_an_id_come_first(spark):
     docs = spark.createDataFrame([(None, text), (1, text)], "doc_id long, text string")
     assert {r.doc_id: r.n_removed for r in remove_repeated_passages(docs).collect()} == {None: 0, 1: 30}
     assert {r.component_id for r in near_duplicate_groups(docs).collect()} == {1}
+
+
+def test_one_row_of_each_near_duplicate_group_stays(spark, tmp_path):
+    text, other, third = (" ".join(f"{letter}{i}" for i in range(40)) for letter in "abc")
+    rows = [(None, text), (5, text), (5, text), (9, text), (None, other), (None, other), (7, third)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(3).write.parquet(f"{tmp_path}/documents")
+    kept = drop_near_duplicates(spark, spark.read.parquet(f"{tmp_path}/documents"), str(tmp_path)).collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == [(text, 5), (other, None), (third, 7)]
