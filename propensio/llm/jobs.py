@@ -13,6 +13,7 @@ from propensio.llm.id_files import read_token_ids, write_token_ids
 from propensio.llm.labelled import is_held_out
 from propensio.llm.packing import pack_documents
 from propensio.llm.quality_classifier import fit_quality_classifier, score_texts
+from propensio.llm.sharding import shard_rows
 from propensio.llm.simhash import near_duplicate_groups
 from propensio.llm.substring_dedup import remove_repeated_passages
 from propensio.llm.suffix_dedup import remove_shared_strings
@@ -121,3 +122,17 @@ def shared_strings(spark: SparkSession, tables: str) -> DataFrame:
     """What is left of each document without strings of 50 bytes that an earlier document has."""
     found = remove_shared_strings(_table(spark, tables, "documents").select("doc_id", "text"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_shards(spark: SparkSession, tables: str) -> DataFrame:
+    """Eight shards of nearly equal size, for as many readers; copies of a text share a shard where they fit in."""
+    text = F.coalesce("text", F.lit(""))
+    docs = _table(spark, tables, "documents").select(
+        "doc_id",
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.xxhash64(text).alias("content"),
+    )
+    placed = shard_rows(docs, 8, F.col("size"), F.col("content"))
+    law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
