@@ -82,12 +82,13 @@ def pair_rules(ids: Sequence[int]) -> tuple[list[tuple[list[int], int, int]], li
     return rules, starts
 
 
-def _alike(equal: Callable[[int, int], bool], most: int) -> int:
-    """The greatest number up to ``most`` for which all steps are equal; ``equal(done, step)`` compares the next ``step``."""
+def _alike(part: Callable[[int, int], bytes], a: int, b: int, most: int, way: int) -> int:
+    """How many words from ``a`` and from ``b`` on are equal, up to ``most``; backwards if ``way`` is -1."""
     done, step = 0, 4
     while done < most:
         step = min(step, most - done)
-        if equal(done, step):
+        first, last = sorted((way * done, way * (done + step)))
+        if part(a + first, a + last) == part(b + first, b + last):
             done, step = done + step, 2 * step
         elif step == 1:
             break
@@ -129,8 +130,7 @@ def runs_across(data: bytes, low: int, seam: int, high: int, least: int, times:
                     continue
                 a = seam if forward else seam - period
                 b = a + period
-                end = b + _alike(lambda n, m: part(a + n, a + n + m) == part(b + n, b + n + m), high - b)  # noqa: B023
-                start = a - _alike(lambda n, m: part(a - n - m, a - n) == part(b - n - m, b - n), a - low)  # noqa: B023
+                end, start = b + _alike(part, a, b, high - b, 1), a - _alike(part, a, b, a - low, -1)
                 if start < seam < end and end - start >= max(least, times * period):
                     found[start, end] = min(period, found.get((start, end), period))
                     known = max(known, end - seam if forward else seam - start)
