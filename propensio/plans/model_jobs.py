@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensio.operators import calibration
+from propensio.operators.boosting import BoostSettings
 from propensio.operators.ordering import rank_rows
-from propensio.plans import training
+from propensio.plans import training, validation
 from propensio.plans.scoring import rank_requests, score_requests, score_rows
-from propensio.session import fresh_path, work_root
+from propensio.session import fresh_path, work_root, write_report
 from propensio.settings import TrainingSettings
 from propensio.sources import registry
 from propensio.sources.requests import parse_request_lines
@@ -24,6 +25,12 @@ from propensio.streaming.scoring_stream import read_stream_output, score_stream
 
 CLASSIFIER_TREES = dict(maxIter=20, stepSize=0.3, maxDepth=4, minInstancesPerNode=20, subsamplingRate=0.8)
 CLASSIFIER_POSITIVE_WEIGHT = 3.0
+#: Settings that are fitted side by side with early stopping.
+STOPPING_SETTINGS = (
+    BoostSettings(step_size=0.1, max_depth=4, min_rows=20, positive_weight=CLASSIFIER_POSITIVE_WEIGHT),
+    BoostSettings(step_size=0.1, max_depth=4, min_rows=50),
+    BoostSettings(step_size=0.2, max_depth=3, min_rows=20),
+)
 
 
 def _invites(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,6 +66,39 @@ def early_stopping_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def train_with_validation_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Does the acceptance classifier hold on invitations that neither training nor tuning has seen?
+
+    Fits end after 100 rounds without a better validation score; the best one on the validation rows scores
+    every invitation. All fits and the test figures are written as reports, the model is saved.
+    """
+    run = validation.train_validated(_invites(spark, tables_dir), TrainingSettings(), STOPPING_SETTINGS, patience=100)
+    write_report(run.fits, "validated_fits")
+    write_report(run.test_report, "test_figures")
+    registry.save_model(run.model, fresh_path(spark, "models", "validated"))
+    return run.predictions
+
+
+def backtest_retraining(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well would retraining every quarter have predicted the next quarter's answers?"""
+    s = TrainingSettings()
+    return validation.backtest_by_quarter(_invites(spark, tables_dir), s, CLASSIFIER_POSITIVE_WEIGHT, **CLASSIFIER_TREES)
+
+
+def rank_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which features does the acceptance classifier depend on, and how much?"""
+    s = TrainingSettings()
+    rows = training.split_rows(_invites(spark, tables_dir), s)
+    enc = training.encode(rows, s)
+    try:
+        trees = training.fit_trees(enc, s, CLASSIFIER_POSITIVE_WEIGHT, **CLASSIFIER_TREES)
+    finally:
+        enc.train.unpersist()
+        enc.test.unpersist()
+    features = [*s.numeric_features, *[f for f, _ in s.bucket_features], *s.flag_columns]
+    return validation.feature_importance(training.full_model(enc, trees), rows.where(F.col("split") == "test"), features, s)
+
+
 def tune_hyperparameters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A seeded random search, one study per objective over shared fits: every trial's
     score on average precision, log loss and RMSE."""

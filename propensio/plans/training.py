@@ -71,6 +71,8 @@ TRIALS_SCHEMA = T.StructType(
 )
 
 WEIGHT = "_weight"
+#: Rows of a partition that trees are fitted on.
+ROWS_PER_PARTITION = 50_000
 FEATURES = "features"
 
 
@@ -143,16 +145,22 @@ class Encoded:
 
 def encode(split: DataFrame, s: TrainingSettings, keep: Sequence[str] = ()) -> Encoded:
     """Fit the encoding on the training rows and assemble both sides; the assembled
-    training rows are persisted for the fits that follow."""
+    training rows are persisted for the fits that follow.
+
+    ``test`` holds every row outside the training split. Rows are first put into partitions by their
+    key, as MLlib samples by partition: the same rows then give the same model, however
+    their files were cut.
+    """
     keep = list(dict.fromkeys([s.key, s.label, "split", *keep]))
     # Boosting cuts its lineage every few rounds in the shared checkpoint folder, so a lost
     # executor late in a long fit does not recompute every earlier round.
     ensure_checkpoint_dir(split.sparkSession)
     # The split is read by every encoding fit and by both assemblies: compute it once.
-    split = split.persist()
+    parts = -(-split.count() // ROWS_PER_PARTITION) or 1
+    split = split.repartition(parts, col(s.key)).sortWithinPartitions(col(s.key)).persist()
     try:
         train_raw = split.where(F.col("split") == "train")
-        test_raw = split.where(F.col("split") == "test")
+        test_raw = split.where(F.col("split") != "train")
         prep, layout = fit_encoding(train_raw, s)
         vec = assembler(layout, FEATURES)
 

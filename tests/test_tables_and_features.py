@@ -148,7 +148,7 @@ def test_scale_settings():
     small = scale_settings(10 * MIB, total_cores=8)
     assert small["spark.sql.shuffle.partitions"] == "16"
     big = scale_settings(100 * 1024**4, total_cores=8000)
-    assert big["spark.sql.shuffle.partitions"] == "50000"
+    assert big["spark.sql.shuffle.partitions"] == "409600"  # one for each 256 MiB
     mid = scale_settings(1024**4, total_cores=64)
     assert mid["spark.sql.shuffle.partitions"] == str(1024**4 // (256 * MIB))
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
