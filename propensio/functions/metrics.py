@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from propensio.operators.joins import join_groups
 from propensio.operators.ordering import running_totals
 
 EPS = 1e-15
@@ -107,7 +108,7 @@ def score_curve(
     )
     curve = running_totals(by_score, group_cols, score, ["pos", "cnt"], descending=True, n_ranges=n_ranges)
     totals = by_score.groupBy(*group_cols).agg(F.sum("pos").alias("total_pos"))
-    return curve.join(totals, group_cols, "inner")
+    return join_groups(curve, totals, group_cols)
 
 
 def average_precision(

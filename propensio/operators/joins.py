@@ -8,6 +8,10 @@ pair; a hot key there is split at run time by adaptive execution's skew-join han
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,3 +55,12 @@ def latest_rows(df: DataFrame, key: str, order_col: str) -> DataFrame:
     rebuilt = {key: col(key), order_col: F.col("_b._o")}
     rebuilt.update({c: F.col(f"_b._c{i}") for i, c in enumerate(others)})
     return best.select(*[rebuilt[c].alias(c) for c in df.columns])
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a table of groups to their rows; a missing key is a group like any other, as in ``groupBy``."""
+    names = {key: f"_of_{at}" for at, key in enumerate(keys)}
+    groups = groups.withColumnsRenamed(names)
+    if not names:
+        return rows.join(groups, F.lit(True), how)
+    return rows.join(groups, reduce(and_, [col(k).eqNullSafe(F.col(n)) for k, n in names.items()]), how).drop(*names.values())

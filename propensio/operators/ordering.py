@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from propensio.operators.joins import join_groups
 from propensio.session import stored
 
 DEFAULT_RANGES = 256
@@ -49,7 +50,7 @@ def running_totals(
         F.array_distinct(F.percentile_approx(F.col(order_col), pcts, accuracy)).alias("_bounds")
     )
     bounds = stored(bounds, "bounds")  # approximate, and used for two results that must agree
-    ranged = df.join(bounds, group_cols, "inner").withColumn(
+    ranged = join_groups(df, bounds, group_cols).withColumn(
         "_range", F.size(F.filter(F.col("_bounds"), lambda b: b < F.col(order_col)))
     ).drop("_bounds")
 
@@ -66,7 +67,7 @@ def running_totals(
     upto = Window.partitionBy(*group_cols, "_range").orderBy(value_order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    out = ranged.join(offsets, [*group_cols, "_range"], "inner")
+    out = join_groups(ranged, offsets, [*group_cols, "_range"])
     for v in value_cols:
         out = out.withColumn(f"{prefix}{v}", F.col(f"_off_{v}") + F.sum(v).over(upto))
     return out.drop("_range", *[f"_off_{v}" for v in value_cols])
@@ -103,7 +104,7 @@ def rank_rows(
     stats = stats.select(
         "_pid", *group_cols, "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
     )
-    joined = placed.join(stats, ["_pid", *group_cols], "inner")
+    joined = join_groups(placed, stats, ["_pid", *group_cols])
     ranked = joined.withColumn(
         rank_col, (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("int")
     )
@@ -128,7 +129,7 @@ def exact_median(
     )
     totals = running_totals(counts, group_cols, value_col, ["_c"], descending=False, n_ranges=n_ranges)
     sizes = counts.groupBy(*group_cols).agg(F.sum("_c").alias("_n"))
-    t = totals.join(sizes, group_cols, "inner")
+    t = join_groups(totals, sizes, group_cols)
     k_low = F.floor((F.col("_n") + 1) / 2)
     k_high = F.floor(F.col("_n") / 2) + 1
 

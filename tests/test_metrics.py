@@ -162,3 +162,13 @@ def test_rank_rows_is_a_permutation_per_group(spark):
         got = sorted((r["rank"], r["k"]) for r in ranked if r["g"] == g)
         want = sorted((x for x in rows if x[0] == g), key=lambda x: (-x[1], x[2]))
         assert [k for _, k in got] == [x[2] for x in want]
+
+
+def test_groups_without_a_key_are_kept(spark):
+    rows = [(None, 0.9, 1), (None, 0.2, 0), ("a", 0.7, 1)]
+    df = spark.createDataFrame(rows, "g string, score double, is_accept int")
+    ranked = rank_rows(df, ["g"], [F.col("score").desc()]).collect()
+    assert {(r["g"], r["score"], r["rank"]) for r in ranked} == {(None, 0.9, 1), (None, 0.2, 2), ("a", 0.7, 1)}
+    for metric in (M.average_precision, M.pr_auc):
+        assert {tuple(r) for r in metric(df, ["g"]).collect()} == {(None, 1.0), ("a", 1.0)}
+    assert {tuple(r) for r in exact_median(df, ["g"], "score").collect()} == {(None, 0.55), ("a", 0.7)}
