@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -241,6 +241,33 @@ def segment_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scores.select(*MODEL, "application_id", "score", segment(F.col("score")).alias("segment"))
 
 
+TIER_OUTCOMES_BY_MODEL_SQL = f"""
+WITH answers AS (SELECT DISTINCT application_id, is_accept AS answer FROM invites),
+tiers AS ({SEGMENT_TIERS_SQL}),
+kept AS (SELECT * FROM tiers JOIN answers USING (application_id) WHERE segment IS NOT NULL),
+models AS (SELECT run_id, model_name, AVG(answer) AS share FROM kept GROUP BY ALL)
+SELECT run_id, model_name, segment, COUNT(*) AS n, CAST(SUM(answer) AS BIGINT) AS n_accepted, AVG(score) AS mean_score,
+       AVG(answer) AS accepted_share, AVG(answer) / NULLIF(ANY_VALUE(share), 0) AS lift
+FROM kept JOIN models USING (run_id, model_name) GROUP BY run_id, model_name, segment
+"""
+
+
+def tier_outcomes_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Do the tiers hold? For each model and tier: predicted probability, share accepted by now, and lift.
+
+    Answers come from the invitations as they stand, not from the labels stored with the scores.
+    """
+    answers = read_table(spark, tables_dir, "invites").groupBy("application_id").agg(F.first("is_accept").alias("answer"))
+    scores = read_table(spark, tables_dir, "holdout_scores").withColumn("segment", segment(F.col("score")))
+    kept = scores.where(F.col("segment").isNotNull()).join(answers, "application_id")
+    sums = [F.count("*").alias("n"), F.sum("answer").alias("n_accepted"), F.avg("score").alias("mean_score")]
+    tiers = kept.groupBy(*MODEL, "segment").agg(*sums)  # four rows for each model
+    whole = Window.partitionBy(*MODEL)
+    share = F.col("n_accepted") / F.col("n")
+    lift = F.try_divide(share, F.sum("n_accepted").over(whole) / F.sum("n").over(whole))
+    return tiers.select(*MODEL, "segment", "n", "n_accepted", "mean_score", share.alias("accepted_share"), lift.alias("lift"))
+
+
 # ------------------------------------------------------------------- calibration
 
 

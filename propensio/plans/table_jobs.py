@@ -7,12 +7,15 @@ for DuckDB over views named after the tables; the tests compare the two.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensio.operators import profiling, sampling
 from propensio.operators.cleaning import column_ranges
 from propensio.operators.vocabulary import top_k_values as top_k
+from propensio.plans.tables import FEATURE_TABLES, build_in_order
 from propensio.plans.tables import build_current_features as build_current
 from propensio.session import write_report
 from propensio.sources import catalog
@@ -106,13 +109,17 @@ TEXT_INVITE_COLUMNS = ("channel_id", "most_played_game", "country", "language")
 TIME_INVITE_COLUMNS = ("invited_at", "loaded_at")
 
 
-def _profile_sql(table: str) -> str:
+def _profile_sql(
+    table: str, columns: Sequence[str] = tuple(c.strip() for c in INVITE_COLUMNS.split(",")), named: bool = False
+) -> str:
+    label = f"'{table}' AS table_name, " if named else ""
+
     def one(c: str) -> str:
         if c == "ccv_30_d":
             miss = f"({c} IS NULL OR isnan({c}))"
             val = f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
             empty = f"({miss} OR {c} = 0)"
-        elif c in NUMERIC_INVITE_COLUMNS:
+        elif c in (*NUMERIC_INVITE_COLUMNS, "n_invites", "n_accepted"):
             miss, val, empty = f"({c} IS NULL)", c, f"({c} IS NULL OR {c} = 0)"
         elif c in TEXT_INVITE_COLUMNS:
             miss, val, empty = f"({c} IS NULL)", c, f"({c} IS NULL OR {c} = '')"
@@ -122,15 +129,14 @@ def _profile_sql(table: str) -> str:
         d = f"COUNT(DISTINCT {val})"
         e = f"COUNT(*) FILTER (WHERE {empty})"
         return (
-            f"SELECT '{c}' AS column_name, CAST({n} AS BIGINT) AS n, "
+            f"SELECT {label}'{c}' AS column_name, CAST({n} AS BIGINT) AS n, "
             f"CAST({d} + CASE WHEN COUNT(*) FILTER (WHERE {miss}) > 0 THEN 1 ELSE 0 END AS BIGINT) AS n_unique, "
             f"round_even({d} / NULLIF({n}, 0), 3) AS cardinality_fraction, "
             f"round_even({e} / NULLIF({n}, 0), 3) AS empty_fraction, "
             f"({e} / NULLIF({n}, 0)) > 0.95 AS mostly_empty FROM {table}"
         )
 
-    order = [c.strip() for c in INVITE_COLUMNS.split(",")]
-    return "\nUNION ALL\n".join(one(c) for c in order)
+    return "\nUNION ALL\n".join(one(c) for c in columns)
 
 
 PROFILE_COLUMNS_SQL = _profile_sql("invites")
@@ -226,3 +232,33 @@ def list_catalog_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     register_views(spark, tables_dir)
     catalog.materialize_table(spark, "invites_language_en", MATERIALIZED_QUERY, drop_if_exists=True)
     return catalog.list_catalog_tables(spark)
+
+
+_FEATURES = ("ccv_30_d", *TEXT_INVITE_COLUMNS[1:], *NUMERIC_INVITE_COLUMNS[2:-1])
+_HISTORY = ("n_invites", "n_accepted", "last_invited_at")
+BUILD_FEATURE_TABLES_SQL = f"""
+WITH unique_invites AS (SELECT DISTINCT * FROM invites),
+creator_history AS (
+  SELECT channel_id, COUNT(*) AS n_invites, COUNT(*) FILTER (is_accept = 1) AS n_accepted, MAX(invited_at) AS last_invited_at
+  FROM unique_invites GROUP BY channel_id),
+features_with_history AS (SELECT * FROM creator_features LEFT JOIN creator_history USING (channel_id))
+""" + "\nUNION ALL\n".join(
+    _profile_sql(name, columns, named=True)
+    for name, columns in {
+        "unique_invites": tuple(c.strip() for c in INVITE_COLUMNS.split(",")),
+        "creator_history": ("channel_id", *_HISTORY),
+        "features_with_history": ("channel_id", "updated_at", *_FEATURES, *_HISTORY),
+    }.items()
+)
+
+
+def build_feature_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build ``unique_invites``, ``creator_history`` and ``features_with_history``, each from the one before,
+    and profile them: one row for each table and column. Five rows of each go to the report ``<table>_preview``."""
+    given = {name: read_table(spark, tables_dir, name) for name in ("invites", "creator_features")}
+    profiles = None
+    for name, build in build_in_order(spark, FEATURE_TABLES, given).items():
+        write_report(build.table.limit(5), f"{name}_preview")
+        profile = build.profile.select(F.lit(name).alias("table_name"), "*")
+        profiles = profile if profiles is None else profiles.unionByName(profile)
+    return profiles
