@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from propensio.llm.packed_rows import slices, texts_of
 from propensio.llm.shared_phrases import spread
-from propensio.llm.word_arrays import RunHash, byte_symbols, joined, separator_table, text_blocks, word_bounds
+from propensio.llm.word_arrays import joined, separator_table, text_blocks, word_bounds, word_hashes
 
 _LETTERS = b"abcdefghijklmnopqrstuvwxyz"
 _DIGITS = b"0123456789"
@@ -33,7 +33,7 @@ def _words(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     """Hashes, start and end bytes of all words; each text's first word and first byte (and one more of both)."""
     data, offsets = joined(texts)
     starts, ends = word_bounds(data, _SEPARATORS)
-    return RunHash(byte_symbols(_LOWER[data])).of(starts, ends), starts, ends, np.searchsorted(starts, offsets), offsets
+    return word_hashes(_LOWER[data], starts, ends), starts, ends, np.searchsorted(starts, offsets), offsets
 
 
 class WaveletMatrix:

@@ -21,6 +21,9 @@ from propensio.llm.labelled import Logistic, training_sample
 from propensio.llm.packed_rows import slices, texts_of
 
 
+_PIECE_BYTES = 16_384
+
+
 class CompressionClassifier:
     """Scores texts with a dictionary of good and one of bad examples."""
 
@@ -55,12 +58,14 @@ def fit_quality_classifier(
     text: str = "text",
     max_rows: int = 20_000,
     dictionary_rows: int = 2_000,
+    dictionary_pieces: int = 4_000,
     dictionary_bytes: int = 112_640,
 ) -> CompressionClassifier:
     """Learn from at most ``max_rows`` labelled documents that are not held out.
 
     Half of them, by key hash, serve the dictionaries: up to ``dictionary_rows`` texts of each
-    label, at most 16 KB of each. The other half is compressed on the cluster for calibration.
+    label, cut into pieces of 16 KB, of which up to ``dictionary_pieces`` are drawn from all parts of the
+    texts. The other half is compressed on the cluster for calibration.
     A dictionary with too few texts to train stays empty.
     """
     sample = training_sample(docs, labels, label, key, text, max_rows)
@@ -68,7 +73,11 @@ def fit_quality_classifier(
     dictionaries = []
     for value in (1, 0):
         rows = sample.where(first_half & (F.col("label") == value)).orderBy("order", "text").limit(dictionary_rows)
-        texts = [bytes(r[0]) for r in rows.select(F.substring(F.encode("text", "UTF-8"), 1, 16_384)).collect()]
+        numbers = F.sequence(F.lit(0), F.floor((F.octet_length("text") - 1) / _PIECE_BYTES))
+        pieces = rows.select("order", F.encode("text", "UTF-8").alias("data"), F.explode(numbers).alias("at"))
+        piece = F.substring("data", (F.col("at") * _PIECE_BYTES + 1).cast("int"), F.lit(_PIECE_BYTES))
+        pieces = pieces.orderBy(F.xxhash64("order", "at"), "order", "at").limit(dictionary_pieces)
+        texts = [bytes(r[0]) for r in pieces.select(piece).collect()]
         try:
             dictionaries.append(zstandard.train_dictionary(dictionary_bytes, texts).as_bytes())
         except zstandard.ZstdError:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import xxhash
 
 #: Bytes that separate words: space and the control characters from tab to carriage return.
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
@@ -101,6 +102,7 @@ def joined(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return data, np.concatenate(([0], np.cumsum(sizes)))
 
 
+_LONG_WORD = 256
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=_U64))
 
 
@@ -109,8 +111,20 @@ def byte_symbols(data: np.ndarray) -> np.ndarray:
     return _BYTE_VALUES[data]
 
 
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each word ``[start, end)`` of a byte buffer.
+
+    Sums of powers modulo 2**64 can agree for long words with a regular pattern of letters, so
+    long words are hashed byte by byte.
+    """
+    hashes = RunHash(byte_symbols(data)).of(starts, ends)
+    for at in np.flatnonzero(ends - starts > _LONG_WORD):
+        hashes[at] = xxhash.xxh64_intdigest(data[starts[at] : ends[at]].tobytes())
+    return hashes
+
+
 def word_symbols(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every white-space separated word of the texts, and each text's first word (and one more)."""
     data, offsets = joined(texts)
     starts, ends = word_bounds(data, separator_table(WHITE_SPACE))
-    return RunHash(byte_symbols(data)).of(starts, ends), np.searchsorted(starts, offsets)
+    return word_hashes(data, starts, ends), np.searchsorted(starts, offsets)
