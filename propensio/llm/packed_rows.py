@@ -31,7 +31,26 @@ def pack_rows(docs: DataFrame, text: str, block_bytes: int = 1 << 20) -> DataFra
     The blocks are checkpointed: later steps refer to places in them, so they must never be
     cut anew, also not after an executor is lost.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
+    return _cut(docs, text, block_bytes).checkpoint()
+
 
+def place_rows(docs: DataFrame, key: str, text: str, block_bytes: int = 1 << 20) -> DataFrame:
+    """As ``pack_rows``, but stored by block number, so that ``answered`` need not move the blocks again."""
+    ensure_checkpoint_dir(docs.sparkSession)
+    # In a fixed order, a task that runs again while blocks are on their way cuts the same ones.
+    blocks = _cut(docs.sortWithinPartitions(key, text), text, block_bytes)
+    conf = docs.sparkSession.conf
+    parts, adaptive = int(conf.get("spark.sql.shuffle.partitions")), conf.get("spark.sql.adaptive.enabled")
+    # A checkpoint remembers how its rows are partitioned only if its plan was fixed in advance.
+    conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return blocks.repartition(parts, "block").checkpoint()
+    finally:
+        conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
+def _cut(docs: DataFrame, text: str, block_bytes: int) -> DataFrame:
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
@@ -43,8 +62,7 @@ def pack_rows(docs: DataFrame, text: str, block_bytes: int = 1 << 20) -> DataFra
                 yield message([(block, ROWS, write_rows(batch.slice(first, end - first)))])
                 first, block = end, block + 1
 
-    ensure_checkpoint_dir(docs.sparkSession)
-    return docs.mapInArrow(pack, "block long, kind int, data binary").checkpoint()
+    return docs.mapInArrow(pack, "block long, kind int, data binary")
 
 
 def write_rows(batch: pa.RecordBatch) -> bytes:
@@ -110,6 +128,20 @@ def gathered(messages: DataFrame, to: str, read: Callable, schema) -> DataFrame:
     return messages.select(to, "kind", "data").repartition(to).sortWithinPartitions(to, "kind").mapInArrow(step, schema)
 
 
+def answered(blocks: DataFrame, answers: DataFrame, read: Callable, schema) -> DataFrame:
+    """Apply ``read(block, messages)`` to each block's answers and then its rows, as ``gathered`` does.
+
+    Only the answers are moved, if the blocks come from ``place_rows``. ``read`` yields at least one Arrow batch.
+    """
+
+    def step(rows: pa.Table, found: pa.Table) -> pa.Table:
+        where = rows["block"][0].as_py()
+        messages = [(kind.as_py(), data.as_py()) for t in (found, rows) for kind, data in zip(t["kind"], t["data"], strict=True)]
+        return pa.Table.from_batches(read(where, iter(messages)))
+
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(step, schema)
+
+
 def put(*columns: np.ndarray) -> bytes:
     """Columns of equal length as compressed bytes."""
     return zstandard.ZstdCompressor(level=1).compress(b"".join(c.tobytes() for c in columns))

@@ -35,20 +35,24 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
 
 
 def _sorted_names(names: np.ndarray) -> np.ndarray:
-    """Suffix order of a sequence over a large alphabet: each turn sorts by twice as many names."""
-    reach = 1
-    while True:
-        after = np.zeros(len(names), np.int64)
-        after[: max(0, len(names) - reach)] = names[reach:] + 1
-        keys = names * (int(names.max()) + 2) + after
-        order = np.argsort(keys, kind="stable")
-        keys = keys[order]
-        ranks = np.concatenate(([0], np.cumsum(keys[1:] != keys[:-1])))
-        if ranks[-1] == len(ranks) - 1:
-            return order
-        names = np.empty(len(names), np.int64)
-        names[order] = ranks
+    """Suffix order of a sequence over a large alphabet: each turn looks twice as far ahead, for suffixes that still tie."""
+    count, reach = len(names), 1
+    order = np.argsort(names)
+    rank = np.full(count + 1, -1)  # the place of the first suffix that ties; past the end comes before all
+    tied, keys = np.arange(count), names[order]
+    while len(tied):
+        members = order[tied]
+        new = np.concatenate(([True], keys[1:] != keys[:-1]))
+        groups = np.flatnonzero(new)
+        sizes = np.diff(np.append(groups, len(tied)))
+        rank[members] = np.repeat(tied[groups], sizes)
+        tied = tied[np.repeat(sizes > 1, sizes)]
+        members = order[tied]
+        keys = rank[members] * (count + 1) + rank[np.minimum(members + reach, count)] + 1
+        by_key = np.argsort(keys)
+        order[tied], keys = members[by_key], keys[by_key]
         reach *= 2
+    return order
 
 
 def _induce(text: np.ndarray, smaller: np.ndarray, lms: np.ndarray) -> np.ndarray:
@@ -101,19 +105,21 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, most: int) -> np.ndarra
 
     In text order (permuted), so neighbouring positions read neighbouring bytes.
     """
-    before = np.empty(len(text), np.int64)
+    size = len(text)
+    before = np.empty(size, np.int64)
     before[order[1:]] = order[:-1]
     before[order[0]] = order[0]
-    runs = RunHash(byte_symbols(text), 6)
-    shared = np.zeros(len(text), np.int64)
-    positions = np.arange(len(text))
-    for size in (1 << bit for bit in reversed(range(most.bit_length()))):
-        windows = runs.windows(size)
-        # Past the last window no two positions agree.
-        windows = np.concatenate((windows, np.zeros(2, np.uint64)))
-        a = np.minimum(positions + shared, len(windows) - 2)
-        b = np.minimum(before + shared, len(windows) - 2)
-        agree = (windows[a] == windows[b]) & (np.maximum(a, b) < len(windows) - 2)
-        shared += size * agree
+    # The eight bytes from each position on, as one number: its lowest set bit tells where two positions differ.
+    padded = np.concatenate((text, np.zeros(most + 16, np.uint8)))
+    words = np.ndarray(size + most + 8, "<u8", padded, strides=(1,))
+    shared = np.empty(size, np.int64)
+    positions = np.arange(size)
+    open_to, others = positions, before
+    for done in range(0, most, 8):
+        differ = words[open_to + done] ^ words[others + done]
+        shared[open_to] = done + (np.bitwise_count((differ & -differ) - np.uint64(1)) >> 3)
+        alike = differ == 0
+        open_to, others = open_to[alike], others[alike]
+    shared = np.minimum(shared, np.minimum(most, size - np.maximum(positions, before)))
     shared[order[0]] = 0
-    return np.minimum(shared, most)
+    return shared

@@ -15,20 +15,19 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from propensio.llm.packed_rows import (
     ROWS,
+    answered,
     bundle,
     gathered,
     get,
     ids_of,
     message,
-    pack_rows,
+    place_rows,
     put,
     read_rows,
-    send_blocks,
     texts_of,
     unbundle,
 )
@@ -56,6 +55,17 @@ def repeated_strings(text: np.ndarray, documents: np.ndarray, window: int) -> np
     return starts[ends[np.searchsorted(ends, starts)] - starts >= window]
 
 
+def joined_runs(copies: Sequence[Sequence[np.ndarray]]) -> bytes | None:
+    """Runs of windows ``(starts, counts)`` in text order, neighbours joined; None if there are none."""
+    if not copies:
+        return None
+    starts, counts = (np.concatenate(column).astype(np.uint32) for column in zip(*copies, strict=True))
+    order = np.argsort(starts)
+    starts, ends = starts[order], (starts + counts)[order]
+    new = np.concatenate(([True], starts[1:] != ends[:-1]))
+    return put(starts[new], ends[np.append(np.flatnonzero(new)[1:] - 1, len(ends) - 1)] - starts[new])
+
+
 def remove_shared_strings(
     docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = 50, anchor: int = 16, crowd: int = 10_000
 ) -> DataFrame:
@@ -72,7 +82,7 @@ def remove_shared_strings(
     """
     added = ("n_bytes", "n_removed", "n_spans")
     docs = docs.drop("kept", *added)
-    blocks = pack_rows(docs, text)
+    blocks = place_rows(docs, key, text)
 
     def symbols_of(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         data, offsets = joined(texts)
@@ -80,18 +90,25 @@ def remove_shared_strings(
 
     shards = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     finder = PhraseFinder(key, text, symbols_of, window, anchor, within_document=False, crowd=crowd, shards=shards)
-    answers = share_phrases(blocks, finder).checkpoint()
+    answers = share_phrases(blocks, finder)
 
     def send_open(block: int, messages: Iterator[tuple[int, bytes]]) -> Iterator[pa.RecordBatch]:
-        """Send the texts of open phrases to the shard of their anchor, and the windows of crowded ones to their own."""
-        answered = []
+        """Send the texts of open phrases to the shard of their anchor, and the windows of crowded ones to their own.
+
+        What is known to be copied is sent along, joined into runs, so that the answers are needed only once.
+        """
+        known = []
         for kind, data in messages:
             if kind != ROWS:
-                answered.append((kind, data))
-            elif any(kind == OPEN for kind, _ in answered):
+                known.append((kind, data))
+                continue
+            copies = joined_runs([get(data, *COPIES) for kind, data in known if kind == COPIED])
+            if copies is not None:
+                yield message([(2 * shards + block % shards, COPIED, bundle(block, copies, b""))], "shard")
+            if any(kind == OPEN for kind, _ in known):
                 rows = read_rows(data)
                 symbols, phrases, documents = finder.read(rows)
-                opened, crowded = finder.unsettled(phrases, answered)
+                opened, crowded = finder.unsettled(phrases, known)
                 out = finder.deal_windows(block, symbols, phrases.take(crowded), documents[crowded])
                 content = joined(texts_of(rows, text))[0].tobytes()
                 starts, counts, documents = phrases.starts[opened], phrases.counts[opened], documents[opened]
@@ -109,6 +126,11 @@ def remove_shared_strings(
 
     def compare(shard: int, messages: Iterator[tuple[int, bytes]]) -> Iterator[pa.RecordBatch]:
         """Find the strings of a shard that an earlier document has."""
+        if shard >= 2 * shards:
+            for _, data in messages:
+                block, copies, _ = unbundle(data)
+                yield message([(block, OPEN, copies)])
+            return
         if shard >= shards:
             yield from settle(messages, within_document=False)
             return
@@ -136,7 +158,7 @@ def remove_shared_strings(
                 counts = (lasts[own] - firsts[own] + 1).astype(np.uint32)
                 yield message([(int(block), OPEN, put(firsts[own].astype(np.uint32), counts))])
 
-    sent = gathered(send_blocks(blocks, answers), "block", send_open, "shard long, kind int, data binary")
+    sent = answered(blocks, answers, send_open, "shard long, kind int, data binary")
     strings = gathered(sent, "shard", compare, "block long, kind int, data binary")
 
     names = [name for name in docs.columns if name != text]
@@ -169,5 +191,4 @@ def remove_shared_strings(
                 columns = [pa.array(kept, pa.binary()), pa.array(np.diff(offsets) - 1), pa.array(removed), pa.array(spans)]
                 yield pa.RecordBatch.from_arrays([*(rows[n] for n in names), *columns], [*names, "kept", *added])
 
-    copied = answers.where(F.col("kind") == COPIED)
-    return gathered(send_blocks(blocks, copied, strings), "block", remove, T.StructType(fields))
+    return answered(blocks, strings, remove, T.StructType(fields))
