@@ -258,14 +258,15 @@ def _by_shard(where: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]
 
 def _later(hashes: np.ndarray, documents: np.ndarray, places: np.ndarray, within_document: bool) -> np.ndarray:
     """Flags phrases with an equal phrase that comes earlier."""
-    order = np.lexsort((places, documents, hashes)) if within_document else np.lexsort((documents, hashes))
+    order = np.lexsort((places, documents, hashes)) if within_document else np.argsort(hashes)
     new = np.r_[True, hashes[order][1:] != hashes[order][:-1]][: len(order)]
     later = np.empty(len(order), bool)
     if within_document:
         later[order] = ~new
     elif len(order):
-        first = documents[order][np.flatnonzero(new)]
-        later[order] = documents[order] != first[np.cumsum(new) - 1]
+        groups, owners = np.flatnonzero(new), documents[order]
+        first = np.minimum.reduceat(owners, groups)
+        later[order] = owners != np.repeat(first, np.diff(np.append(groups, len(order))))
     return later
 
 

@@ -28,18 +28,20 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     hashes = RunHash(byte_symbols(text), 5).of(lms, ends)
     place = np.empty(len(text), np.int64)
     place[lms] = np.arange(len(lms))
-    rank = place[order]
-    names = np.empty(len(lms), np.int64)
-    names[rank] = np.concatenate(([0], np.cumsum(hashes[rank][1:] != hashes[rank][:-1])))
-    return _induce(text, smaller, lms[_sorted_names(names)])
+    order = place[order]
+    hashes = hashes[order]
+    names = np.concatenate(([0], np.cumsum(hashes[1:] != hashes[:-1])))
+    return _induce(text, smaller, lms[_sorted_names(order, names)])
 
 
-def _sorted_names(names: np.ndarray) -> np.ndarray:
-    """Suffix order of a sequence over a large alphabet: each turn looks twice as far ahead, for suffixes that still tie."""
-    count, reach = len(names), 1
-    order = np.argsort(names)
+def _sorted_names(order: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Suffix order of a sequence of names, given the places of its names in ascending order, and those names (``keys``).
+
+    Each turn looks twice as far ahead, for suffixes that still tie.
+    """
+    count, reach = len(order), 1
     rank = np.full(count + 1, -1)  # the place of the first suffix that ties; past the end comes before all
-    tied, keys = np.arange(count), names[order]
+    tied = np.arange(count)
     while len(tied):
         members = order[tied]
         new = np.concatenate(([True], keys[1:] != keys[:-1]))
@@ -103,23 +105,24 @@ def _induce(text: np.ndarray, smaller: np.ndarray, lms: np.ndarray) -> np.ndarra
 def common_prefixes(text: np.ndarray, order: np.ndarray, most: int) -> np.ndarray:
     """For each position of the text, how many bytes its suffix shares with the one sorted before it, up to ``most``.
 
-    In text order (permuted), so neighbouring positions read neighbouring bytes.
+    In text order (permuted), so neighbouring positions read neighbouring bytes. ``order`` may leave
+    suffixes out; they get 0.
     """
     size = len(text)
-    before = np.empty(size, np.int64)
+    shared = np.zeros(size, np.int64)
+    if not len(order):
+        return shared
+    before = np.full(size, -1)
     before[order[1:]] = order[:-1]
-    before[order[0]] = order[0]
     # The eight bytes from each position on, as one number: its lowest set bit tells where two positions differ.
     padded = np.concatenate((text, np.zeros(most + 16, np.uint8)))
     words = np.ndarray(size + most + 8, "<u8", padded, strides=(1,))
-    shared = np.empty(size, np.int64)
-    positions = np.arange(size)
-    open_to, others = positions, before
+    positions = np.flatnonzero(before >= 0)
+    open_to, others = positions, before[positions]
     for done in range(0, most, 8):
         differ = words[open_to + done] ^ words[others + done]
         shared[open_to] = done + (np.bitwise_count((differ & -differ) - np.uint64(1)) >> 3)
         alike = differ == 0
         open_to, others = open_to[alike], others[alike]
-    shared = np.minimum(shared, np.minimum(most, size - np.maximum(positions, before)))
-    shared[order[0]] = 0
-    return shared
+    # The padding is no part of the text.
+    return np.minimum(shared, np.minimum(most, size - np.maximum(np.arange(size), before)))

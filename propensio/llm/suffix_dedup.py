@@ -44,15 +44,17 @@ def repeated_strings(text: np.ndarray, documents: np.ndarray, window: int) -> np
     # UTF-8 has no byte 255: it parts the pieces, so that the one 0 can end the text.
     parted = np.append(np.where(text == 0, 255, text), 0).astype(np.uint8)
     order = suffix_array(parted)
-    shared = common_prefixes(parted, order, window)[order[1:]]
-    order = order[1:]
-    groups = np.flatnonzero(np.concatenate(([True], shared[1:] < window)))
-    least = np.minimum.reduceat(documents[order], groups)
-    later = documents[order] > np.repeat(least, np.diff(np.append(groups, len(order))))
-    starts = np.sort(order[later])
     # Strings across the end of a piece are no strings of a document.
     ends = np.flatnonzero(text == 0)
-    return starts[ends[np.searchsorted(ends, starts)] - starts >= window]
+    fits = np.append(np.repeat(ends, np.diff(ends, prepend=-1)) - np.arange(len(text)) >= window, False)
+    order = order[fits[order]]
+    if not len(order):
+        return order
+    shared = common_prefixes(parted, order, window)[order]
+    groups = np.flatnonzero(np.concatenate(([True], shared[1:] < window)))
+    owners = documents[order]
+    least = np.minimum.reduceat(owners, groups)
+    return np.sort(order[owners > np.repeat(least, np.diff(np.append(groups, len(order))))])
 
 
 def joined_runs(copies: Sequence[Sequence[np.ndarray]]) -> bytes | None:
