@@ -15,7 +15,7 @@ from propensio.operators import calibration
 from propensio.operators.boosting import BoostSettings
 from propensio.operators.ordering import rank_rows
 from propensio.plans import training, validation
-from propensio.plans.scoring import rank_requests, score_requests, score_rows
+from propensio.plans.scoring import plan_invitations, rank_requests, score_requests, score_rows
 from propensio.session import fresh_path, work_root, write_report
 from propensio.settings import TrainingSettings
 from propensio.sources import registry
@@ -176,6 +176,16 @@ def rank_requested_creators(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rank_requests(parsed, read_table(spark, tables_dir, "creator_features"), model)
 
 
+def plan_next_invitations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whom should the programme invite next, and is a weekday or the weekend better for each?
+
+    Ranks every creator who has not accepted yet by the served model's probability on the better kind of day.
+    """
+    model = registry.load_model(_serving_path(spark, tables_dir))
+    accepted = _invites(spark, tables_dir).where(F.col("is_accept") == 1)
+    return plan_invitations(read_table(spark, tables_dir, "creator_features"), accepted, model)
+
+
 def calibrated_request_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each upload's requested creators, ranked and tiered by calibrated acceptance probability.
 

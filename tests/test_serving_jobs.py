@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from propensio.operators.sampling import sample_rows
-from propensio.plans import model_jobs, request_jobs, table_jobs, training, trial_jobs
+from propensio.plans import model_jobs, request_jobs, scoring, table_jobs, training, trial_jobs
 from propensio.session import work_root
 from propensio.settings import SearchSpace
 from propensio.sources import registry
@@ -41,6 +41,27 @@ def test_requests_are_ranked_within_uploads_by_the_stored_model(spark, small_dir
     assert {tuple(r) for r in plain.select(key).collect()} == {tuple(r[c] for c in key) for r in rows}
 
 
+def test_next_invitations(spark, small_dir):
+    plan = model_jobs.plan_next_invitations(spark, small_dir)
+    assert dict(plan.dtypes)["rank"] == "int"
+    rows = sorted(plan.collect(), key=lambda r: r["rank"])
+    features, invites = (read_table(spark, small_dir, name) for name in ("creator_features", "invites"))
+    accepted = invites.where("is_accept = 1")
+    known, gone = ({r["channel_id"] for r in df.select("channel_id").collect()} for df in (features, accepted))
+    assert sorted(r["channel_id"] for r in rows) == sorted(known - gone) and known & gone
+    assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1))
+    assert rows == sorted(rows, key=lambda r: (-r["probability"], r["channel_id"]))
+    for r in rows:
+        weekday, weekend = r["probability_weekday"], r["probability_weekend"]
+        assert 0 <= min(weekday, weekend) and r["probability"] == max(weekday, weekend) <= 1
+        assert r["invite_on"] == ("weekend" if weekend > weekday else "weekday")
+
+    manifest = read_table(spark, small_dir, "model_manifest")
+    model = registry.load_model(registry.model_path(registry.serving_model_uri(manifest, "classifier"), work_root(spark)))
+    flipped = features.withColumn("is_weekend_invite", 1 - F.col("is_weekend_invite"))
+    assert set(scoring.plan_invitations(flipped, accepted, model).collect()) == set(rows)
+
+
 def test_jobs_write_their_reports(spark, small_dir):
     request_jobs.parse_request_lines(spark, small_dir)
     trial_jobs.gate_classifiers(spark, small_dir)
