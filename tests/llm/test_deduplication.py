@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 import sys
+import time
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from corpus_pipeline import drop_near_duplicates
 from propensio.llm import shared_phrases
 from propensio.llm.components import connected_components
-from propensio.llm.packed_rows import gathered
+from propensio.llm.packed_rows import gathered, place_rows, read_rows
 from propensio.llm.simhash import near_duplicate_groups, tree_links
 from propensio.llm.substring_dedup import remove_repeated_passages
 from propensio.llm.suffix_arrays import common_prefixes, suffix_array
@@ -164,3 +166,16 @@ def test_one_row_of_each_near_duplicate_group_stays(spark, tmp_path):
     spark.createDataFrame(rows, "doc_id long, text string").repartition(3).write.parquet(f"{tmp_path}/documents")
     kept = drop_near_duplicates(spark, spark.read.parquet(f"{tmp_path}/documents"), str(tmp_path)).collect()
     assert sorted((r.text, r.doc_id) for r in kept) == [(text, 5), (other, None), (third, 7)]
+
+
+def test_placed_texts_are_not_kept_twice(spark, tmp_path):
+    """Once the blocks are checkpointed, the shuffled copy of the texts goes."""
+    docs = spark.createDataFrame([(n, f"text {n} " * 50) for n in range(200)], "doc_id long, text string")
+    scratch, files = Path(spark.conf.get("spark.local.dir", "/tmp")), "blockmgr-*/*/shuffle_*.data"
+    before = set(scratch.glob(files))
+    blocks = place_rows(docs, "doc_id", "text")
+    deadline = time.monotonic() + 20
+    while (left := set(scratch.glob(files)) - before) and time.monotonic() < deadline:
+        time.sleep(0.2)
+    assert not left
+    assert sum(read_rows(row["data"]).num_rows for row in blocks.collect()) == 200
