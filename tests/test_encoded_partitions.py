@@ -26,3 +26,12 @@ def test_partitions_have_an_upper_limit(spark, monkeypatch):
     finally:
         enc.train.unpersist()
         enc.test.unpersist()
+
+
+def test_tasks_of_a_fit_do_not_carry_the_plan_of_the_split(spark, capsys):
+    rows = spark.range(50).selectExpr("id as application_id", "cast(id % 3 = 0 as int) as is_accept", "cast(id as double) as ccv_30_d")
+    split = training.split_rows(rows, TrainingSettings())
+    split.explain()
+    plan = capsys.readouterr().out
+    assert "Scan parquet" in plan and "Exchange" not in plan and "Join" not in plan
+    assert split.where("split = 'test'").count() == 10 and split.count() == 50
