@@ -19,6 +19,10 @@ from tokenizers import Tokenizer
 
 #: Letters followed by signs that never join them in a token: commas, full stops and the like, but no apostrophe.
 _WORD_AND_SIGNS = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-^`{-~]+)")
+#: Texts that may part words in one call: one that is a single token, and never part of another, will do.
+_PARTINGS = ("\n", " 0 ")
+#: Words that are encoded as one text.
+_TOGETHER = 64
 _readers: dict[str, _Pieces] = {}
 #: Seconds without use after which a worker forgets its pieces, as its next tasks may need the memory.
 #: Tasks pause between encodings while they pack or compress, so this is well above such a pause.
@@ -33,6 +37,9 @@ class _Pieces:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self._most = most
+        self._parting, self._mark = next(
+            ((text, ids) for text, ids in zip(_PARTINGS, self.encode(_PARTINGS), strict=True) if len(ids) == 4), ("", b"")
+        )
         self.used = time.monotonic()
         threading.Thread(target=self._expire, daemon=True).start()
         self.first: dict[str, bytes | None] = {}
@@ -48,24 +55,43 @@ class _Pieces:
         found = self._tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
         return [array("I", one.ids).tobytes() for one in found]
 
+    def encode_words(self, words: Sequence[str], before: str) -> list[bytes]:
+        """Ids of ``before + word`` for words of letters alone; many share a text, as each text has its own cost."""
+        if not self._mark:
+            return self.encode([before + word for word in words])
+        groups = [words[at : at + _TOGETHER] for at in range(0, len(words), _TOGETHER)]
+        parting, mark, found = self._parting + before, int.from_bytes(self._mark, "little"), []
+        texts = [before + parting.join(group) for group in groups]
+        for group, one in zip(groups, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
+            ids = array("I", one.ids)
+            if ids.count(mark) != len(group) - 1:
+                found += self.encode([before + word for word in group])
+                continue
+            data, start = ids.tobytes(), 0
+            for _ in group[1:]:
+                end = ids.index(mark, start)
+                found.append(data[4 * start : 4 * end])
+                start = end + 1
+            found.append(data[4 * start :])
+        return found
+
     def learn(self, pieces: set[str], known: dict[str, bytes | None], before: str) -> None:
         """Add pieces to ``known``, which holds the ids of ``before + piece``; None if it cannot stand alone."""
-        new = [piece for piece in pieces if piece not in known]
+        new = pieces.difference(known)
         if len(known) + len(new) > self._most:
             known.clear()
-            new = list(pieces)
-        words, signed = set(), []
-        for piece in new:
-            if piece.isalpha():
-                words.add(piece)
-            elif piece[-1:].isspace() or before and (not piece or piece[0].isspace()):
+            new = pieces
+        words, others, signed = [piece for piece in new if piece.isalpha()], [], []
+        for piece in new.difference(words):
+            if piece[-1:].isspace() or before and (not piece or piece[0].isspace()):
                 known[piece] = None
             elif match := _WORD_AND_SIGNS.fullmatch(piece):
                 signed.append((piece, *match.groups()))
             else:
-                words.add(piece)
-        words.update(word for _, word, _ in signed if word not in known)
-        known.update(zip(words, self.encode([before + word for word in words]), strict=True))
+                others.append(piece)
+        words += {word for _, word, _ in signed}.difference(known, words)
+        known.update(zip(words, self.encode_words(words, before), strict=True))
+        known.update(zip(others, self.encode([before + piece for piece in others]), strict=True))
         signs = {sign for _, _, sign in signed}
         of_sign = dict(zip(signs, self.encode(signs), strict=True))
         known.update((piece, known[word] + of_sign[sign]) for piece, word, sign in signed)
@@ -93,8 +119,12 @@ class TextEncoder:
         reader.learn(set().union(*split), reader.after_space, " ")
         after, ids = reader.after_space.__getitem__, []
         for text, pieces in zip(texts, split, strict=True):
-            parts = [reader.first[pieces[0]], *map(after, pieces[1:])]
-            ids.append(reader.encode([text])[0] if None in parts else b"".join(parts))
+            parts = list(map(after, pieces))
+            parts[0] = reader.first[pieces[0]]
+            try:
+                ids.append(b"".join(parts))
+            except TypeError:  # a piece that cannot stand alone has no ids
+                ids.append(reader.encode([text])[0])
         reader.used = time.monotonic()
         return ids
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from propensio.llm import tokens
 from propensio.llm.decontamination import cut_benchmark_passages, find_benchmark_passages
 from propensio.llm.host_rules import judge_by_host, text_counts
 from propensio.llm.id_files import pack_planes, read_token_ids, unpack_planes, write_token_ids
@@ -165,3 +166,27 @@ def test_cuts_are_the_cheapest():
         sizes = np.diff(cuts, prepend=0)
         assert sizes.max() <= 12 and cuts[-1] == places[-1]
         assert (12 - sizes).sum() + penalties[np.searchsorted(places, cuts)].sum() == cost[int(places[-1])]
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_new_words_share_texts_and_keep_their_own_ids(name, monkeypatch):
+    sizes = []
+
+    class Counting:
+        def __init__(self, inner):
+            self.inner = inner
+
+        def encode_batch_fast(self, texts, **options):
+            sizes.append(len(texts))
+            return self.inner.encode_batch_fast(texts, **options)
+
+    monkeypatch.setattr(tokens, "_readers", {})
+    odd = ["İstanbul", "ΟΔΟΣ", "straße", "한국어", "ᄒ", "ᅡ", "日本", "ﬁn", "ǅ", "ªº", "don't", "0", "a0", "end.", "x\ny"]
+    text = " ".join([*odd, *(a + b + c for a in "abcdefgh" for b in "äöüß" for c in "xyzXYZ")])
+    encoder = tokens.TextEncoder(tokenizer(name))
+    encoder.encode(["start"])
+    (reader,) = tokens._readers.values()
+    reader._tokenizer = Counting(reader._tokenizer)
+    found = np.frombuffer(encoder.encode([text])[0], np.uint32).tolist()
+    assert found == Tokenizer.from_file(tokenizer(name)).encode(text, add_special_tokens=False).ids
+    assert sum(sizes) < 40
