@@ -246,7 +246,7 @@ WITH answers AS (SELECT DISTINCT application_id, is_accept AS answer FROM invite
 tiers AS ({SEGMENT_TIERS_SQL}),
 kept AS (SELECT * FROM tiers JOIN answers USING (application_id) WHERE segment IS NOT NULL),
 models AS (SELECT run_id, model_name, AVG(answer) AS share FROM kept GROUP BY ALL)
-SELECT run_id, model_name, segment, COUNT(*) AS n, CAST(SUM(answer) AS BIGINT) AS n_accepted, AVG(score) AS mean_score,
+SELECT run_id, model_name, segment, COUNT(*) AS n, CAST(SUM(answer) AS BIGINT) AS n_accepted, ROUND(AVG(score), 12) AS mean_score,
        AVG(answer) AS accepted_share, AVG(answer) / NULLIF(ANY_VALUE(share), 0) AS lift
 FROM kept JOIN models USING (run_id, model_name) GROUP BY run_id, model_name, segment
 """
@@ -260,7 +260,9 @@ def tier_outcomes_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     answers = read_table(spark, tables_dir, "invites").groupBy("application_id").agg(F.first("is_accept").alias("answer"))
     scores = read_table(spark, tables_dir, "holdout_scores").withColumn("segment", segment(F.col("score")))
     kept = scores.where(F.col("segment").isNotNull()).join(answers, "application_id")
-    sums = [F.count("*").alias("n"), F.sum("answer").alias("n_accepted"), F.avg("score").alias("mean_score")]
+    # Sums of floating-point terms depend on their order in the last digits.
+    mean = F.round(F.avg("score"), 12).alias("mean_score")
+    sums = [F.count("*").alias("n"), F.sum("answer").alias("n_accepted"), mean]
     tiers = kept.groupBy(*MODEL, "segment").agg(*sums)  # four rows for each model
     whole = Window.partitionBy(*MODEL)
     share = F.col("n_accepted") / F.col("n")
